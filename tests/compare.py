@@ -28,6 +28,12 @@ def duck(sql: str, root: str) -> pd.DataFrame:
 def _norm(v, places: int):
     if v is None:
         return None
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)) and getattr(v, "ndim", 0) > 0:
+        v = v.tolist()
+    if isinstance(v, dict):
+        return tuple(_norm(x, places) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x, places) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None

@@ -3,4 +3,10 @@
 Label convention everywhere: 0 is fake, 1 is real; every probability is P(real).
 """
 
-__all__ = ["schemas"]
+import sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python helpers that run on executors (pandas UDFs, mapInPandas) are shipped by value, so a
+# cluster runs them without this package being installed on every worker.
+_cloudpickle.register_pickle_by_value(sys.modules[__name__])
