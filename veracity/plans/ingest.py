@@ -83,3 +83,22 @@ def export_enriched_csv(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "export")
     sinks.export_csv(clean_feeds(fake, real), path)
     return sinks.read_csv_export(spark, path)
+
+
+def _table_glob(root: str, name: str) -> str:
+    """A glob naming exactly one table's Parquet data, usable as a streaming file source."""
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
+def landing_file_stream(spark: SparkSession, root: str) -> DataFrame:
+    from veracity.streaming import landing as stream
+
+    run = run_dir(spark, "landing-stream")
+    return stream.landing_file_stream(spark, _table_glob(root, LANDING_OBJECTS), f"{run}/detected", f"{run}/checkpoint")
+
+
+def bronze_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from veracity.streaming import landing as stream
+
+    run = run_dir(spark, "bronze-stream")
+    return stream.bronze_stream_ingest(spark, _table_glob(root, LANDING_OBJECTS), f"{run}/bronze", f"{run}/checkpoint")
