@@ -226,3 +226,76 @@ def to_vector(col: str) -> Column:
 def vector_to_list(col: str) -> Column:
     return vector_to_array(F.col(col))
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _sql_quote(ch: str) -> str:
+    return ch.replace("'", "''")
+
+
+def _readability_expr() -> str:
+    groups = "len(regexp_extract_all(lower(w), '[aeiouy]+'))"
+    syl = f"greatest({groups} - CASE WHEN lower(w) LIKE '%e' AND {groups} > 1 THEN 1 ELSE 0 END, 1)"
+    return (
+        "CASE WHEN len(ws) = 0 THEN 0.0 ELSE 206.835 - 1.015 * (len(ws) / "
+        "greatest(len(regexp_extract_all(content, '[.!?]+')), 1)) "
+        f"- 84.6 * (list_sum(list_transform(ws, lambda w: {syl})) / len(ws)) END"
+    )
+
+
+def handcrafted_sql(split_sql: str, with_readability: bool = False) -> str:
+    """Reference SQL of the 25 surface features (and optionally readability) over a split table."""
+    from veracity.functions.text import RATIO_CHARACTERS, SPLIT_WORD_PATTERN, WORD_BREAK_CLASS
+
+    ratios = ",\n  ".join(
+        f"(length(content) - length(replace(content, '{_sql_quote(ch)}', ''))) / (length(content) + 1.0) AS {name}"
+        for ch, name in RATIO_CHARACTERS
+    )
+    extra = f",\n  {_readability_expr()} AS readability" if with_readability else ""
+    return f"""
+SELECT content, label, split, CAST(length(content) AS INTEGER) AS len_text, CAST(nw AS INTEGER) AS num_words,
+  CASE WHEN nw > 0 THEN length(regexp_replace(content, '[{WORD_BREAK_CLASS}]', '', 'g')) / nw ELSE 0.0 END
+    AS avg_word_length,
+  CAST(length(content) - length(replace(content, '.', '')) AS INTEGER) AS num_sentences,
+  CAST(len(regexp_extract_all(content, '\\p{{Lu}}')) AS INTEGER) AS num_uppercase,
+  {ratios}{extra}
+FROM (SELECT *, len(regexp_extract_all(content, '{SPLIT_WORD_PATTERN}')) AS nw,
+        regexp_extract_all(content, '[\\p{{L}}''-]+') AS ws FROM ({split_sql}))
+"""
+
+
+def readability_sql(split_sql: str) -> str:
+    """Reference SQL of the Flesch reading ease with vowel-group syllables."""
+    return f"""
+SELECT content, label, split, {_readability_expr()} AS readability
+FROM (SELECT *, regexp_extract_all(content, '[\\p{{L}}''-]+') AS ws FROM ({split_sql}))
+"""
+
+
+def vocabulary_sql(split_sql: str, max_features: int = MAX_FEATURES) -> str:
+    """Reference SQL of the fitted vocabulary over the train rows of a split table."""
+    return f"""
+WITH tk AS (SELECT regexp_extract_all(lower(content), '[\\p{{L}}\\p{{N}}_]{{2,}}') AS tok FROM ({split_sql}) WHERE split = 'train'),
+t AS (SELECT list_concat(tok, list_transform(range(1, len(tok)), lambda i: tok[i] || ' ' || tok[i + 1])) AS terms FROM tk),
+c AS (SELECT term, count(*) AS total_count FROM (SELECT unnest(terms) AS term FROM t) GROUP BY term),
+d AS (SELECT term, count(*) AS doc_freq FROM (SELECT unnest(list_distinct(terms)) AS term FROM t) GROUP BY term),
+k AS (SELECT c.term, total_count, doc_freq FROM c JOIN d USING (term) ORDER BY total_count DESC, term LIMIT {max_features})
+SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_index, total_count, doc_freq FROM k
+"""
+
+
+def standardize_sql(split_sql: str) -> str:
+    """Reference SQL of the handcrafted features standardised with train means and population deviations."""
+    from veracity.functions.text import HANDCRAFTED_FEATURES
+
+    feats = handcrafted_sql(split_sql, with_readability=True)
+    stats = ", ".join(
+        f"avg({c}) FILTER (WHERE split = 'train') OVER () AS m_{c}, stddev_pop({c}) FILTER (WHERE split = 'train') OVER () AS s_{c}"
+        for c in HANDCRAFTED_FEATURES
+    )
+    scaled = ", ".join(
+        f"CASE WHEN s_{c} > 0 THEN ({c} - m_{c}) / s_{c} ELSE {c} - m_{c} END" for c in HANDCRAFTED_FEATURES
+    )
+    return f"SELECT content, label, split, [{scaled}] AS scaled FROM (SELECT *, {stats} FROM ({feats}))"

@@ -139,3 +139,13 @@ SELECT row_id, content, label,
 FROM (SELECT *, row_number() OVER (PARTITION BY label ORDER BY {_key_sql('row_id', seed)}, row_id) - 1 AS rk,
         count(*) OVER (PARTITION BY label) AS n FROM ({training_rows_sql(silver_sql)}))
 """
+
+
+def split_summary_sql(split_sql: str) -> str:
+    """Reference SQL of the split summary."""
+    return f"""
+WITH s AS ({split_sql}), n AS (SELECT count(*) AS total FROM s)
+SELECT name AS split, count(s.split) AS rows, CASE WHEN max(total) > 0 THEN count(s.split) / max(total) ELSE 0.0 END AS share,
+  count_if(s.label = 0) AS fake, count_if(s.label = 1) AS real
+FROM (VALUES ('train'), ('validation'), ('test')) v(name) CROSS JOIN n LEFT JOIN s ON s.split = v.name GROUP BY name
+"""

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from veracity.operators import features as feat
 from veracity.operators import models as m
 from veracity.operators.evaluate import roc_auc, split_metrics
+from veracity.operators.clean import SILVER_SQL
 from veracity.operators.split import split_summary as summarize_splits
+from veracity.operators.split import split_summary_sql, stratified_split_sql, training_rows_sql
 from veracity.operators.split import stratified_split as split_rows
 from veracity.operators.split import training_rows as dedup_training_rows
 from veracity.operators.stages import AssembleArrays, DropColumns, Handcrafted, SentenceEmbedding
@@ -32,6 +34,16 @@ log = logging.getLogger("veracity")
 
 OUT = ["content", "label", "split"]
 
+# Reference SQL (DuckDB) of the queries whose results are fixed once the seeded split is.
+_SPLIT_SQL = stratified_split_sql(SILVER_SQL)
+TRAINING_ROWS_SQL = f"SELECT content, label FROM ({training_rows_sql(SILVER_SQL)})"
+STRATIFIED_SPLIT_SQL = f"SELECT content, label, split FROM ({_SPLIT_SQL})"
+SPLIT_SUMMARY_SQL = split_summary_sql(_SPLIT_SQL)
+HANDCRAFTED_FEATURES_SQL = feat.handcrafted_sql(_SPLIT_SQL)
+READABILITY_SCORES_SQL = feat.readability_sql(_SPLIT_SQL)
+FIT_VOCABULARY_SQL = feat.vocabulary_sql(_SPLIT_SQL)
+STANDARDIZE_FEATURES_SQL = feat.standardize_sql(_SPLIT_SQL)
+
 
 def models_root(spark: SparkSession, root: str) -> str:
     """Where models trained on the tables under ``root`` are saved (stable across runs)."""
@@ -318,3 +330,14 @@ def score_texts(spark: SparkSession, root: str) -> DataFrame:
     features, best = saved_models(spark, root)
     requests = read_table(spark, root, SCORE_REQUESTS)
     return score_requests(requests.select("request_id", "text").distinct(), features, best)
+
+
+def score_request_stream(spark: SparkSession, root: str) -> DataFrame:
+    from veracity.session import run_dir
+    from veracity.sources.tables import SCORE_REQUESTS
+    from veracity.streaming.scoring import score_request_stream as stream
+
+    features, best = saved_models(spark, root)
+    run = run_dir(spark, "score-stream")
+    source = f"{root.rstrip('/')}/{{{SCORE_REQUESTS}.parquet}}"
+    return stream(spark, source, f"{run}/scored", f"{run}/checkpoint", features, best)
