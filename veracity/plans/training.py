@@ -212,7 +212,7 @@ def out_of_fold_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def train_stacking_ensemble(spark: SparkSession, root: str) -> DataFrame:
     f, feature_model = featurised(spark, root)
-    model, _ = m.fit_stack(_train(f), m.BASE_TRAINERS)
+    model, _, _ = m.fit_stack(_train(f), m.BASE_TRAINERS)
     store = models_root(spark, root)
     m.save_model(feature_model, store, "features")
     m.save_model(model, store, "stacking_ensemble")
@@ -224,10 +224,8 @@ def train_notebook_models(spark: SparkSession, root: str) -> DataFrame:
     f, _ = featurised(spark, root)
     train = _train(f)
     trainers = m.notebook_trainers()
-    results = []
-    for name, trainer in trainers.items():
-        results.append(_evaluate(trainer(train, out="probability_real", name=name), f, name))
-    stack, _ = m.fit_stack(train, trainers, name="notebook_stack")
+    stack, _, bases = m.fit_stack(train, trainers, name="notebook_stack")
+    results = [_evaluate(model, f, name) for name, model in bases.items()]
     results.append(_evaluate(stack, f, "notebook_stack"))
     return reduce(DataFrame.unionByName, results)
 
@@ -298,12 +296,11 @@ def train_credibility_models(spark: SparkSession, root: str) -> DataFrame:
     train = _train(f)
     store = models_root(spark, root)
     m.save_model(feature_model, store, "features")
+    stack, _, bases = m.fit_stack(train, m.BASE_TRAINERS)
     results = []
-    for name, trainer in m.BASE_TRAINERS.items():
-        model = trainer(train, out="probability_real", name=name)
+    for name, model in bases.items():
         m.save_model(model, store, name)
         results.append(_evaluate(model, f, name))
-    stack, _ = m.fit_stack(train, m.BASE_TRAINERS)
     m.save_model(stack, store, "stacking_ensemble")
     m.set_best_model(spark, store, "stacking_ensemble")
     results.append(_evaluate(stack, f, "stacking_ensemble"))
