@@ -104,10 +104,19 @@ def syllables(word: Column) -> Column:
     return F.greatest(groups - silent, F.lit(1))
 
 
-def readability(col: Column | str) -> Column:
-    """Flesch reading ease with vowel-group syllables; 0 for text without words."""
+def readability_words(col: Column | str) -> Column:
+    """Maximal runs of letters, apostrophes or hyphens."""
+    return F.regexp_extract_all(_c(col), F.lit(READABILITY_WORD_PATTERN), 0)
+
+
+def readability(col: Column | str, words: Column | None = None) -> Column:
+    """Flesch reading ease with vowel-group syllables; 0 for text without words.
+
+    Pass ``words`` as a column already holding :func:`readability_words` to avoid re-extracting
+    them inside the syllable lambda.
+    """
     c = _c(col)
-    words = F.regexp_extract_all(c, F.lit(READABILITY_WORD_PATTERN), 0)
+    words = readability_words(c) if words is None else words
     n_words = F.size(words)
     n_sent = F.greatest(F.regexp_count(c, F.lit(SENTENCE_END_PATTERN)), F.lit(1))
     n_syl = F.aggregate(words, F.lit(0), lambda acc, w: acc + syllables(w))

@@ -24,7 +24,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from veracity.functions.text import HANDCRAFTED_FEATURES, readability, surface_features
+from veracity.functions.text import readability, readability_words, surface_features
 from veracity.operators.stages import DropColumns, SvdProjection, Terms, vector_items
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -34,28 +34,47 @@ SVD_COMPONENTS = 300
 
 def handcrafted(df: DataFrame, col: str = "content") -> DataFrame:
     """Adds the 26 handcrafted features (25 surface features, then readability) as columns."""
-    return df.select("*", *surface_features(col), readability(col))
+    staged = df.withColumn("_rwords", readability_words(col))
+    return staged.select(*df.columns, *surface_features(col), readability(col, F.col("_rwords")))
 
 
 def handcrafted_vector(df: DataFrame, col: str = "content", out: str = "handcrafted") -> DataFrame:
     """The 26 handcrafted features as one array column (no intermediate columns kept)."""
-    feats = surface_features(col) + [readability(col)]
-    return df.withColumn(out, F.array(*[f.cast("double") for f in feats]))
+    staged = df.withColumn("_rwords", readability_words(col))
+    feats = surface_features(col) + [readability(col, F.col("_rwords"))]
+    return staged.withColumn(out, F.array(*[f.cast("double") for f in feats])).drop("_rwords")
 
 
 # ---------------------------------------------------------------- vocabulary and TF-IDF
 
 
-def terms(col: Column | str) -> Column:
-    """Lower-cased tokens of 2+ letters, digits or underscores, then each adjacent pair joined by a space."""
+def tokens(col: Column | str) -> Column:
+    """Lower-cased maximal runs of 2+ letters, digits or underscores, in order."""
     c = F.col(col) if isinstance(col, str) else col
-    tokens = F.regexp_extract_all(F.lower(c), F.lit(TOKEN_PATTERN), 0)
-    n = F.size(tokens)
+    return F.regexp_extract_all(F.lower(c), F.lit(TOKEN_PATTERN), 0)
+
+
+def terms_of_tokens(tok: Column) -> Column:
+    """The tokens followed by each adjacent pair joined by one space."""
+    n = F.size(tok)
     pairs = F.when(
-        n >= 2,
-        F.zip_with(F.slice(tokens, 1, n - 1), F.slice(tokens, 2, n - 1), lambda a, b: F.concat(a, F.lit(" "), b)),
+        n >= 2, F.zip_with(F.slice(tok, 1, n - 1), F.slice(tok, 2, n - 1), lambda a, b: F.concat(a, F.lit(" "), b))
     ).otherwise(F.array().cast("array<string>"))
-    return F.concat(tokens, pairs)
+    return F.concat(tok, pairs)
+
+
+def with_terms(df: DataFrame, col: str = "content", out: str = "terms") -> DataFrame:
+    """Adds the unigram-and-bigram terms of ``col``.
+
+    The token array is its own column first: the pair-building lambdas run outside generated
+    code, where a repeated expression would be evaluated once per use.
+    """
+    return df.withColumn("_tokens", tokens(col)).withColumn(out, terms_of_tokens(F.col("_tokens"))).drop("_tokens")
+
+
+def terms(col: Column | str) -> Column:
+    """Unigram-and-bigram terms as one expression (for small inputs; prefer :func:`with_terms`)."""
+    return terms_of_tokens(tokens(col))
 
 
 def fit_vocabulary(train: DataFrame, col: str = "content", max_features: int = MAX_FEATURES) -> DataFrame:
@@ -64,7 +83,7 @@ def fit_vocabulary(train: DataFrame, col: str = "content", max_features: int = M
     Each row contributes every term occurrence to the total and each distinct term once to the
     document frequency; both counts combine map-side in one aggregation.
     """
-    t = train.select(terms(col).alias("t"))
+    t = with_terms(train.select(col), col, "t").select("t")
     occurrences = t.select(F.explode("t").alias("term"), F.lit(1).alias("tc"), F.lit(0).alias("dc"))
     documents = t.select(F.explode(F.array_distinct("t")).alias("term"), F.lit(0).alias("tc"), F.lit(1).alias("dc"))
     counts = occurrences.unionByName(documents).groupBy("term").agg(

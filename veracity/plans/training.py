@@ -61,8 +61,13 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split(spark: SparkSession, root: str) -> DataFrame:
-    """Training rows with ``row_id`` and ``split``."""
-    return split_rows(dedup_training_rows(articles(spark, root)))
+    """Training rows with ``row_id`` and ``split``.
+
+    Exact ranking reads its input twice (bucket counts, then numbering), so the deduplicated
+    training rows are persisted once instead of being rebuilt from the feeds for each pass.
+    """
+    rows = dedup_training_rows(articles(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    return split_rows(rows)
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
@@ -84,9 +89,10 @@ def handcrafted_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def readability_scores(spark: SparkSession, root: str) -> DataFrame:
-    from veracity.functions.text import readability
+    from veracity.functions.text import readability, readability_words
 
-    return split(spark, root).select(*OUT, readability("content"))
+    staged = split(spark, root).withColumn("_rwords", readability_words("content"))
+    return staged.select(*OUT, readability("content", F.col("_rwords")))
 
 
 def _train(s: DataFrame) -> DataFrame:
@@ -94,7 +100,7 @@ def _train(s: DataFrame) -> DataFrame:
 
 
 def fit_vocabulary(spark: SparkSession, root: str) -> DataFrame:
-    return feat.fit_vocabulary(_train(split(spark, root)))
+    return feat.fit_vocabulary(_train(split(spark, root).persist(StorageLevel.MEMORY_AND_DISK)))
 
 
 def _tfidf(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
