@@ -123,3 +123,15 @@ def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
 def approx_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     fake, real = read_feeds(spark, root)
     return e.approx_length_quantiles(build_silver(fake, real))
+
+
+def subject_mapping_audit(spark: SparkSession, root: str) -> DataFrame:
+    from veracity.operators.audit import subject_mapping_audit as audit
+
+    return audit(raw(spark, root))
+
+
+def date_format_audit(spark: SparkSession, root: str) -> DataFrame:
+    from veracity.operators.audit import date_format_audit as audit
+
+    return audit(raw(spark, root))
