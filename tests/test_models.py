@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import functions as F
 
 from veracity.operators import models as m
 from veracity.operators.scoring import score_requests

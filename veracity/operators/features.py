@@ -19,7 +19,6 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -238,15 +237,6 @@ def standardize_arrays(df: DataFrame, train: DataFrame, col: str, out: str = "sc
     return df.withColumn(out, F.array(*scaled))
 
 
-def to_vector(col: str) -> Column:
-    return array_to_vector(F.col(col))
-
-
-def vector_to_list(col: str) -> Column:
-    return vector_to_array(F.col(col))
-
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 

@@ -242,8 +242,12 @@ GRID_C = [0.01, 0.1, 1.0, 10.0]
 GRID_PENALTY = ["l1", "l2"]
 
 
-def grid_search_logistic(spark: SparkSession, root: str, folds: int = 3) -> DataFrame:
-    """Mean held-out AUC over stratified folds for every grid point; the best point is flagged."""
+def grid_search_logistic(spark: SparkSession, root: str, folds: int = 3, parallelism: int = 8) -> DataFrame:
+    """Mean held-out AUC over stratified folds for every grid point; the best point is flagged.
+
+    Per fold and PCA size the standardised (and projected) rows are persisted once; the eight
+    logistic fits on them run concurrently.
+    """
     from pyspark.ml.classification import LogisticRegression
 
     from veracity.operators.split import assign_folds
@@ -252,42 +256,45 @@ def grid_search_logistic(spark: SparkSession, root: str, folds: int = 3) -> Data
     data = assign_folds(_train(f), folds).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     for fold in range(folds):
-        fit_rows = data.where(F.col("fold") != fold)
+        fit_rows = m.compact(data.where(F.col("fold") != fold))
         held = data.where(F.col("fold") == fold)
         n = fit_rows.count()
         for k in GRID_PCA:
             prep = _standardize_pca(fit_rows, k)
             col = "_pca" if k is not None else "_std"
-            fit_x = prep.transform(fit_rows).persist(StorageLevel.MEMORY_AND_DISK)
-            held_x = prep.transform(held)
-            for c in GRID_C:
-                for pen in GRID_PENALTY:
-                    lr = LogisticRegression(
-                        featuresCol=col,
-                        labelCol="label",
-                        regParam=1.0 / (c * n),
-                        elasticNetParam=1.0 if pen == "l1" else 0.0,
-                        standardization=False,
-                        maxIter=5000,
-                    ).fit(fit_x)
-                    scored = lr.transform(held_x).select(
-                        F.lit("g").alias("model"),
-                        F.lit("held").alias("split"),
-                        "label",
-                        vector_to_array("probability")[1].alias("probability_real"),
-                    )
-                    auc = roc_auc(scored).first()["auc"]
-                    rows.append((k, float(c), pen, fold, auc))
+            fit_x = prep.transform(fit_rows).select(col, "label").persist(StorageLevel.MEMORY_AND_DISK)
+            held_x = prep.transform(held).select(col, "label").persist(StorageLevel.MEMORY_AND_DISK)
+
+            def point(c: float, pen: str, col=col, fit_x=fit_x, held_x=held_x, k=k, fold=fold) -> tuple:
+                lr = LogisticRegression(
+                    featuresCol=col,
+                    labelCol="label",
+                    regParam=1.0 / (c * n),
+                    elasticNetParam=1.0 if pen == "l1" else 0.0,
+                    standardization=False,
+                    maxIter=5000,
+                    tol=m.TOL,
+                ).fit(fit_x)
+                scored = lr.transform(held_x).select(
+                    F.lit("g").alias("model"),
+                    F.lit("held").alias("split"),
+                    "label",
+                    vector_to_array("probability")[1].alias("probability_real"),
+                )
+                return (k, float(c), pen, fold, roc_auc(scored).first()["auc"])
+
+            jobs = [lambda c=c, pen=pen: point(c, pen) for c in GRID_C for pen in GRID_PENALTY]
+            rows += m.run_parallel(jobs, parallelism)
             fit_x.unpersist()
+            held_x.unpersist()
     data.unpersist()
     res = spark.createDataFrame(rows, "pca_k int, c double, penalty string, fold int, auc double")
     agg = res.groupBy("pca_k", "c", "penalty").agg(F.avg("auc").alias("mean_auc"))
     order = [F.col("mean_auc").desc(), F.col("c").asc(), F.when(F.col("penalty") == "l2", 0).otherwise(1), F.col("pca_k").asc_nulls_last()]
     best = agg.orderBy(*order).limit(1).select("pca_k", "c", "penalty", F.lit(True).alias("_best"))
-    out = agg.join(best, ["pca_k", "c", "penalty"], "left").select(
+    return agg.join(best, ["pca_k", "c", "penalty"], "left").select(
         "pca_k", "c", "penalty", "mean_auc", F.coalesce("_best", F.lit(False)).alias("best")
     )
-    return out
 
 
 def train_credibility_models(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veracity.operators.clean import SILVER_SQL
@@ -24,11 +24,14 @@ def folder_bytes(spark: SparkSession, path: str, pattern: str = "*.parquet") ->
 
 
 def write_parquet_table(df: DataFrame, path: str) -> dict:
-    """Overwrite ``path`` with ``df`` as Parquet; report rows, bytes and columns written."""
-    obs = Observation("write")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    rows = int(obs.get.get("rows", 0))
-    return {"path": path, "rows": rows, "bytes": folder_bytes(df.sparkSession, path), "columns": list(df.columns)}
+    """Overwrite ``path`` with ``df`` as Parquet; report rows, bytes and columns written.
+
+    The row count is read back from the written files (Parquet footers), not observed during the write.
+    """
+    df.write.mode("overwrite").parquet(path)
+    spark = df.sparkSession
+    rows = spark.read.parquet(path).count()
+    return {"path": path, "rows": rows, "bytes": folder_bytes(spark, path), "columns": list(df.columns)}
 
 
 def write_silver(silver: DataFrame, path: str) -> dict:
