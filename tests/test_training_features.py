@@ -28,8 +28,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
-    assert_frames_match(getattr(jobs, name)(spark, sf001), duck(sql, sf001), places=6)
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, data_root, name, sql, which):
+    root = str(data_root / which)
+    assert_frames_match(getattr(jobs, name)(spark, root), duck(sql, root), places=6)
 
 
 def test_split_sizes_are_exact_and_independent_of_partitioning(spark, odd_root):
