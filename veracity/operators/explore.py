@@ -10,6 +10,7 @@ SHA-256 digest of the value so the shuffle carries 32 bytes per row instead of t
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -892,16 +893,21 @@ COLUMN_PROFILE_SQL = _column_profile_sql()
 # ---------------------------------------------------------------- approximate profiles at scale
 
 
-def approx_distinct_counts(feeds: dict[str, DataFrame], cols: tuple[str, ...] = ("title", "text", "subject", "date"), rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts per feed and column (about 1% relative error)."""
-    out = None
-    for feed, df in feeds.items():
-        a = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols])
-        long = a.select(
-            F.explode(F.array(*[F.struct(F.lit(feed).alias("feed"), F.lit(c).alias("column"), F.col(c).cast("long").alias("approx_distinct")) for c in cols])).alias("s")
-        ).select("s.*")
-        out = long if out is None else out.unionByName(long)
-    return out
+def approx_distinct_counts(
+    feeds: dict[str, DataFrame], cols: tuple[str, ...] = ("title", "text", "subject", "date"), rsd: float = 0.01
+) -> DataFrame:
+    """HyperLogLog++ distinct counts per feed and column (about 1% relative standard error).
+
+    Values are unpivoted to (feed, column, value) so each group keeps a single sketch; many
+    sketches side by side in one aggregate would bloat the generated aggregation code.
+    """
+    tagged = reduce(
+        DataFrame.unionByName, [df.select(*cols).withColumn("feed", F.lit(name)) for name, df in feeds.items()]
+    )
+    long = tagged.select(
+        "feed", F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in cols])).alias("s")
+    ).select("feed", "s.column", "s.value")
+    return long.groupBy("feed", "column").agg(F.approx_count_distinct("value", rsd).cast("long").alias("approx_distinct"))
 
 
 QUANTILE_LEVELS = [0.05, 0.25, 0.5, 0.75, 0.95]
