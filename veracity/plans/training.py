@@ -242,11 +242,11 @@ GRID_C = [0.01, 0.1, 1.0, 10.0]
 GRID_PENALTY = ["l1", "l2"]
 
 
-def grid_search_logistic(spark: SparkSession, root: str, folds: int = 3, parallelism: int = 8) -> DataFrame:
+def grid_search_logistic(spark: SparkSession, root: str, folds: int = 3, parallelism: int = 1) -> DataFrame:
     """Mean held-out AUC over stratified folds for every grid point; the best point is flagged.
 
-    Per fold and PCA size the standardised (and projected) rows are persisted once; the eight
-    logistic fits on them run concurrently.
+    Per fold and PCA size the standardised (and projected) rows are persisted once and shared by
+    the eight logistic fits (which can run concurrently with ``parallelism`` > 1).
     """
     from pyspark.ml.classification import LogisticRegression
 
