@@ -63,9 +63,9 @@ def test_base_models_give_repeatable_probabilities_and_reload_exactly(spark, row
     assert set(model.transform(rows).columns) == set(rows.columns) | {"probability_real"}
 
 
-def test_missing_model_is_a_clear_error(tmp_path):
+def test_missing_model_is_a_clear_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        m.load_model(str(tmp_path), "no_such_model")
+        m.load_model(spark, str(tmp_path), "no_such_model")
 
 
 def test_folds_are_stratified_and_balanced(spark, rows):
@@ -109,7 +109,10 @@ def test_stack_scores_and_reloads(spark, rows, tmp_path):
     m.set_best_model(spark, str(tmp_path), "stacking_ensemble")
     assert _scores(m.load_best_model(spark, str(tmp_path)), rows) == scores
     assert oof.count() == len(QUICK) * rows.count()
-    assert path.endswith("stacking_ensemble")
+    assert "/stacking_ensemble/v-" in path
+    # A second save is a new version; the alias still names the version it was set to.
+    m.save_model(model, str(tmp_path), "stacking_ensemble")
+    assert _scores(m.load_model(spark, str(tmp_path), "stacking_ensemble"), rows) == scores
 
 
 def test_scoring_stream_equals_batch_and_restarts_cleanly(spark, tmp_path):

@@ -327,10 +327,10 @@ def saved_models(spark: SparkSession, root: str) -> tuple[PipelineModel, Pipelin
     """The saved feature model and best model for ``root``; trains them first if none are saved."""
     store = models_root(spark, root)
     try:
-        return m.load_model(store, "features"), m.load_best_model(spark, store)
+        return m.load_model(spark, store, "features"), m.load_best_model(spark, store)
     except FileNotFoundError:
         train_credibility_models(spark, root).collect()
-        return m.load_model(store, "features"), m.load_best_model(spark, store)
+        return m.load_model(spark, store, "features"), m.load_best_model(spark, store)
 
 
 def score_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,6 @@ shared folder that every executor can reach. That folder is the cluster's
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -33,8 +32,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` under the shared root."""
-    path = f"{shared_root(spark)}/veracity/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh, not yet existing path for one run of ``job`` under the shared root.
+
+    Writers create it; nothing written by an earlier run is ever replaced.
+    """
+    return f"{shared_root(spark)}/veracity/{job}/{uuid.uuid4().hex}"

@@ -24,18 +24,20 @@ def folder_bytes(spark: SparkSession, path: str, pattern: str = "*.parquet") ->
 
 
 def write_parquet_table(df: DataFrame, path: str) -> dict:
-    """Overwrite ``path`` with ``df`` as Parquet; report rows, bytes and columns written.
+    """Write ``df`` as Parquet to the new folder ``path``; report rows, bytes and columns written.
+
+    Existing data is never replaced: callers pass a fresh folder per run (see ``session.run_dir``).
 
     The row count is read back from the written files (Parquet footers), not observed during the write.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     spark = df.sparkSession
     rows = spark.read.parquet(path).count()
     return {"path": path, "rows": rows, "bytes": folder_bytes(spark, path), "columns": list(df.columns)}
 
 
 def write_silver(silver: DataFrame, path: str) -> dict:
-    """Overwrite the silver Parquet data at ``path``; report rows, bytes and columns written."""
+    """Write the silver Parquet data to the new folder ``path``; report rows, bytes and columns written."""
     return write_parquet_table(silver.select(*SILVER.fieldNames()), path)
 
 
@@ -99,8 +101,11 @@ CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": True, "nullValue": "\u0000", "em
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header; nulls are unquoted empty fields, empty strings ``""``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` as CSV files with a header to the new folder ``path``.
+
+    Nulls are unquoted empty fields and empty strings are ``""``.
+    """
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema=SILVER) -> DataFrame:
