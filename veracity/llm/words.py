@@ -116,3 +116,11 @@ def joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, word_bounds:
         out[np.repeat(after[:-1][part], n) + within] = data[np.repeat(starts[part], n) + within]
     buffers = [None, pa.py_buffer(after[word_bounds].astype(np.int64)), pa.py_buffer(out)]
     return pa.Array.from_buffers(pa.large_string(), len(word_bounds) - 1, buffers).cast(pa.string())
+
+
+def parts(texts: pa.Array, part_bytes: int) -> list[tuple[int, int]]:
+    """Bounds that cut the texts into runs of about ``part_bytes``, or of one text that is longer."""
+    size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(size, dtype=np.int64) // part_bytes))
+    bounds = [0, *(cuts + 1).tolist(), len(texts)]
+    return [(a, b) for a, b in zip(bounds[:-1], bounds[1:]) if b > a]
