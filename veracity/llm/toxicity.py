@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from veracity.llm import words
 
 #: Bytes of text that are scored at a time, and words compared with the landmarks at a time.
-PART_BYTES, WORDS = 1 << 21, 1 << 14
+PART_BYTES, WORDS = 1 << 23, 1 << 14
 #: Letters that a compared subsequence of three may span, and the weight of each letter spanned.
-SPAN, DECAY = 6, 0.7
+SPAN, DECAY = 5, 0.6
 
 
 def letters(word: str) -> str:
@@ -23,63 +23,85 @@ def letters(word: str) -> str:
     return word if word.isalpha() else "".join(filter(str.isalpha, word))
 
 
+def bounded(plain: list[str]) -> list[str]:
+    """The words with marks for their start and end, so that a word inside another one is less like it."""
+    return [f"^{w}$" for w in plain]
+
+
+def places(texts: list[str]) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray, float]]]:
+    """The text that each letter belongs to, and for each way to place three letters within SPAN, where they begin, their keys and weight."""
+    code = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    text = np.repeat(np.arange(len(texts)), np.fromiter(map(len, texts), np.int64, len(texts)))
+
+    def ways() -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+        for last in range(2, min(SPAN, len(code))):
+            whole = np.flatnonzero(text[:-last] == text[last:])
+            ends = (code[whole] << np.uint64(42)) | code[whole + last]
+            for middle in range(1, last):
+                yield whole, ends | (code[whole + middle] << np.uint64(21)), DECAY ** (last + 1)
+
+    return text, ways()
+
+
 def subsequences(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every subsequence of three letters within SPAN: text, key and weight, each key once in a text.
 
     The weight is the sum of DECAY ** span over all places, so letters that lie apart count less. The weights
     of a text have length one.
     """
-    size = np.fromiter(map(len, texts), np.int64, len(texts))
-    code = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    text = np.repeat(np.arange(len(texts)), size)
-    owners, keys, weights = [], [], []
-    for last in range(2, SPAN):
-        for middle in range(1, last):
-            n = len(code) - last
-            if n > 0:
-                whole = np.flatnonzero(text[:n] == text[last:])
-                keys.append((code[whole] << np.uint64(42)) | (code[whole + middle] << np.uint64(21)) | code[whole + last])
-                owners.append(text[whole])
-                weights.append(np.full(len(whole), DECAY ** (last + 1)))
-    if not owners:
+    text, ways = places(texts)
+    found = [(text[whole], key, np.full(len(whole), weight)) for whole, key, weight in ways]
+    if not found:
         return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0)
-    owner, key, weight = np.concatenate(owners), np.concatenate(keys), np.concatenate(weights)
+    owner, key, weight = map(np.concatenate, zip(*found))
     order = np.lexsort((key, owner))
     owner, key, weight = owner[order], key[order], weight[order]
     first = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(key, prepend=~key[:1]) != 0))
     owner, key, weight = owner[first], key[first], np.add.reduceat(weight, first) if len(first) else weight
-    length = np.sqrt(np.bincount(owner, weight**2, len(texts)))
-    return owner, key, weight / length[owner]
+    return owner, key, weight / np.sqrt(np.bincount(owner, weight**2, len(texts)))[owner]
 
 
 class Landmarks:
     """Words that others are compared with; a similarity is 1 for the same letters and 0 for no common subsequence."""
 
-    def __init__(self, chosen: list[str], sharpness: int = 4, least: float = 0.3):
+    def __init__(self, chosen: list[str], sharpness: int = 4, least: float = 0.5):
         self.chosen, self.sharpness, self.least = chosen, sharpness, least
-        owner, key, weight = subsequences(chosen)
-        self.keys, row = np.unique(key, return_inverse=True)
-        self.table = np.zeros((len(self.keys), len(chosen)), np.float32)
-        self.table[row, owner] = weight
+        owner, key, weight = subsequences(bounded(chosen))
+        order = np.argsort(key, kind="stable")
+        self.keys, self.first, self.count = np.unique(key[order], return_index=True, return_counts=True)
+        self.landmark, self.weight = owner[order], weight[order]
+        self.most = np.zeros(1 << 16, np.float32)
+        np.maximum.at(self.most, self.short(key), weight)
+
+    @staticmethod
+    def short(key: np.ndarray) -> np.ndarray:
+        return (key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)
+
+    def possible(self, texts: list[str]) -> np.ndarray:
+        """Which texts can reach the least similarity, by an upper bound that takes little time."""
+        text, ways = places(texts)
+        shared, length = np.zeros(len(text)), np.zeros(len(text))
+        for whole, key, weight in ways:
+            shared[whole] += weight * self.most[self.short(key)]
+            length[whole] += weight**2
+        return np.flatnonzero(np.bincount(text, shared, len(texts)) > self.least * np.sqrt(np.bincount(text, length, len(texts))))
 
     def compare(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the texts that resemble any landmark, and their kernel values: a power of the similarity."""
-        found, values = [np.empty(0, np.int64)], [np.empty((0, len(self.chosen)), np.float32)]
-        for start in range(0, len(texts) if len(self.keys) else 0, WORDS):
-            owner, key, weight = subsequences(texts[start : start + WORDS])
+        texts, m = bounded(texts), len(self.chosen)
+        found, values = [np.empty(0, np.int64)], [np.empty((0, m))]
+        for start in range(0, len(texts) if m else 0, WORDS):
+            likely = self.possible(texts[start : start + WORDS]) + start
+            owner, key, weight = subsequences([texts[i] for i in likely.tolist()])
             at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
             known = np.flatnonzero(self.keys[at] == key)
-            if len(known):
-                owner, at, weight = owner[known], at[known], weight[known].astype(np.float32)
-                # a text whose known part is shorter than ``least`` can't be that similar to any landmark
-                near = np.sqrt(np.bincount(owner, weight**2))[owner] >= self.least
-                owner, at, weight = owner[near], at[near], weight[near]
-            if len(known) and len(owner):
-                first = np.flatnonzero(np.diff(owner, prepend=-1))
-                similar = np.add.reduceat(self.table[at] * weight[:, None], first, axis=0)
-                close = similar.max(1) >= self.least
-                found.append(owner[first][close] + start)
-                values.append(np.minimum(similar[close], 1) ** self.sharpness)
+            n = self.count[at[known]]  # landmarks that have the subsequence
+            entry = np.arange(n.sum()) + np.repeat(self.first[at[known]] - np.cumsum(n) + n, n)
+            cell = np.repeat(owner[known] * m, n) + self.landmark[entry]
+            similar = np.bincount(cell, np.repeat(weight[known], n) * self.weight[entry], len(likely) * m).reshape(-1, m)
+            close = np.flatnonzero(similar.max(1) >= self.least)
+            found.append(likely[close])
+            values.append(np.minimum(similar[close], 1) ** self.sharpness)
         return np.concatenate(found), np.concatenate(values)
 
     def features(self, texts: pa.Array) -> np.ndarray:
@@ -118,15 +140,16 @@ def choose_landmarks(texts: list[str], toxic: np.ndarray, n: int) -> list[str]:
     gain = {}
     for word, a in bad.items():
         b, share = fine[word], (a + fine[word]) / (n_bad + n_fine)
-        if len(word) > 2 and a > 1 and a / n_bad > b / max(n_fine, 1):
+        if len(word) > 2 and a / n_bad > b / max(n_fine, 1):
             gain[word] = a * np.log(a / n_bad / share) + (b * np.log(b / n_fine / share) if b else 0)
+    gain = {w: g for w, g in gain.items() if g > 9}  # rarer words are toxic by chance
     return sorted(gain, key=lambda w: (-gain[w], w))[:n]
 
 
 class ToxicityModel:
     """Linear support vector machine on the Nyström map of the landmarks' kernel, with scores made probabilities."""
 
-    def __init__(self, texts: list[str], toxic: np.ndarray, landmarks: int, cost: float = 10.0):
+    def __init__(self, texts: list[str], toxic: np.ndarray, landmarks: int, cost: float = 30.0):
         self.landmarks = Landmarks(choose_landmarks(texts, toxic, landmarks) if toxic.any() else [])
         self.base = (toxic.sum() + 1) / (len(toxic) + 20)
         m = len(self.landmarks.chosen)
