@@ -117,13 +117,13 @@ class WordPairCoder:
         return " ".join(self.tokens[ids].tolist())
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Encode every text, and decode it again, with the vocabulary in ``tokenizer_file``.
+def encode_texts(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", text: str = "text", decode: bool = True) -> DataFrame:
+    """Encode every text, and with ``decode`` decode it again, with the vocabulary in ``tokenizer_file``.
 
     The file is read once, by the calling process, and sent to the tasks.
 
     Returns ``id``, ``n_tokens``, ``ids`` (each id as four bytes, lowest first) and ``decoded`` (the
-    vocabulary's tokens joined by one space), one row for each row of ``docs``. Null and empty texts have
+    vocabulary's tokens joined by one space; null without ``decode``), one row for each row of ``docs``. Null and empty texts have
     no tokens. Special tokens that a text spells out become their own ids. Other columns are not read.
     """
     coder = docs.sparkSession.sparkContext.broadcast(WordPairCoder(tokenizer_file))
@@ -141,7 +141,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", text:
                             "id": batch["id"].slice(part[0], len(part)),
                             "n_tokens": pa.array([len(i) for i in ids], pa.int64()),
                             "ids": pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary()),
-                            "decoded": pa.array(map(coder.value.decode, ids), pa.string()),
+                            "decoded": pa.array([coder.value.decode(i) if decode else None for i in ids], pa.string()),
                         }
                     )
 
