@@ -16,6 +16,8 @@ from veracity.llm.repeated_passages import member
 
 #: Counters that tell frequent tokens from rare ones, and bits of a token: its frequency, then its hash.
 COUNTERS, RANK_BITS, TOKEN_BITS = 1 << 18, 5, 44
+#: Index entries that similar lines have in common for certain; lines with fewer common entries aren't compared.
+SURE_PAIRS = 3
 #: Lines of a very common entry are compared in blocks of this many.
 BLOCK = 2048
 
@@ -80,19 +82,26 @@ class Lines:
     def entries(self, which: np.ndarray, threshold: float, key_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Line, position and key of the first neighbouring token pairs of the lines ``which``.
 
-        Sets with n tokens in all and a similarity of at least t share t / (1 + t) * n tokens. Each token that only one of them
-        has parts at most one pair of shared neighbours, so over n * (3t / (1 + t) - 1) - 1 pairs are the same.
+        Their number is such that a similar line has SURE_PAIRS of them in its own entries too, or all that it must share if that is less.
         """
-        size = self.size[which]
-        both = size + np.ceil(threshold * size - 1e-9)
-        shared = np.maximum(np.ceil(both * (3 * threshold / (1 + threshold) - 1) - 1 - 1e-9), 1).astype(np.int64)
-        n = np.maximum(size - shared, 0)
+        shared = shared_pairs(self.size[which], threshold)
+        n = np.maximum(self.size[which] - 1 - shared + np.minimum(shared, SURE_PAIRS), 0)
         line = np.repeat(which, n)
         place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         at = self.begin[line] + place
         return line, place, words.mix(self.token[at] * np.uint64(0x9E3779B97F4A7C15) + self.token[at + 1]) >> np.uint64(64 - key_bits)
 
 
+def shared_pairs(size: np.ndarray, threshold: float) -> np.ndarray:
+    """How many pairs of neighbouring tokens a set of this size has in common with every similar one, at least.
+
+    Sets with n tokens in all and a similarity of at least t share t / (1 + t) * n tokens. Each token that only one of them
+    has parts at most one pair of shared neighbours, so n * (3t / (1 + t) - 1) - 1 pairs or more are the same.
+    """
+    both = size + np.ceil(threshold * size - 1e-9)
+    return np.maximum(np.ceil(both * (3 * threshold / (1 + threshold) - 1) - 1 - 1e-9), 1).astype(np.int64)
+
+
 def similar(rows: list[tuple], threshold: float) -> Iterator[tuple]:
     """The rows, in order, with an earlier row that shares enough words. A row is what it is compared by, its text and the place of the entry."""
     seen: list[tuple[int, int, set[bytes]]] = []
@@ -111,9 +120,9 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, id: str = "doc_i
     """Remove each line whose set of words has a Jaccard similarity of ``threshold`` or more with an earlier line's.
 
     Earlier is a lower ``order``, by default ``id`` (of values that are no whole numbers: a lower hash), then a lower line number. Removed lines count as earlier
-    lines too. Words lie between white space, with A-Z in lower case. Each distinct set is looked at once. Its tokens are put in order of rarity, and the
-    first pairs of neighbours in this order are its index entries: similar sets have one in common. Only lines with an entry that occurs
-    twice are compared, word by word, if their lengths and the positions of the entry allow the similarity.
+    lines too. Words lie between white space, with A-Z in lower case. Each distinct set is looked at once. Its tokens are put in order of
+    rarity, and the first pairs of neighbours in this order are its index entries: similar sets have some in common. Only lines with
+    enough entries that occur twice are compared, word by word, if their lengths and the positions of the entry allow the similarity.
     ``threshold`` must be over 0.6, as less similar sets may share no entry.
 
     Returns ``id``, ``n_lines`` (with words), ``n_removed`` and ``text`` (the lines left; those without words stay), one row for each row
@@ -170,26 +179,36 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, id: str = "doc_i
 
     def ask_entries(table: pa.Table, replies: pa.Table) -> pa.Table:
         lines = Lines(table, ranks.value)
-        _, _, key = lines.entries(leading(lines, told(replies, 0)), threshold, key_bits)
-        return ask(table["chunk"][0].as_py(), 1, *exchange.counted(key), key_bits)
+        line, _, key = lines.entries(leading(lines, told(replies, 0)), threshold, key_bits)
+        # one number holds the count and, above it, the sum of a hash of the sets, which tells who has the entry
+        return ask(table["chunk"][0].as_py(), 1, *exchange.counted(key, (lines.sets[line] << np.uint64(32)) + np.uint64(1)), key_bits)
 
     def name_common(table: pa.Table) -> pa.Table:
-        """Tell each chunk which of its entries occur twice or more, and how often."""
+        """Tell each chunk which of its entries occur twice or more, with their sums."""
         sent = [exchange.unpack_ascending(k.as_py()) for k in table["keys"]]
         keys, counts = exchange.counted(np.concatenate(sent), np.concatenate([exchange.unpack(c.as_py()) for c in table["counts"]]))
         found = [counts[np.searchsorted(keys, k)] for k in sent]
-        return reply(table, [k[n > 1] for k, n in zip(sent, found)], [n[n > 1] for n in found])
+        twice = [n & np.uint64(0xFFFFFFFF) > 1 for n in found]
+        return reply(table, [k[t] for k, t in zip(sent, twice)], [n[t] for n, t in zip(found, twice)])
 
     def send_candidates(table: pa.Table, replies: pa.Table) -> pa.Table:
         lines, chunk = Lines(table, ranks.value), table["chunk"][0].as_py()
         line, position, key = lines.entries(leading(lines, told(replies, 0)), threshold, key_bits)
         replies = replies.filter(pa.array(replies["shard"].to_numpy() % 4 == 1)).sort_by("shard")
         keys = np.concatenate([np.empty(0, np.uint64), *(exchange.unpack_ascending(k.as_py()) for k in replies["keys"])])
-        counts = np.concatenate([np.empty(0, np.uint64), *(exchange.unpack(c.as_py()) for c in replies["counts"])]).astype(np.int64)
+        sums = np.concatenate([np.empty(0, np.uint64), *(exchange.unpack(c.as_py()) for c in replies["counts"])])
         common = np.flatnonzero(member(key, keys))
+        n = np.bincount(line[common], minlength=len(lines.size))
+        needed = np.minimum(shared_pairs(np.ceil(threshold * lines.size - 1e-9), threshold), SURE_PAIRS)
+        common = common[n[line[common]] >= needed[line[common]]]
         line, position, key = line[common], position[common], key[common]
+        # of entries that the same sets have, one is enough; all of these sets choose the same one
+        members = sums[np.searchsorted(keys, key)]
+        order = np.lexsort((key, members, line))
+        common = order[np.flatnonzero((np.diff(line[order], prepend=-1) != 0) | (np.diff(members[order], prepend=~members[order[:1]]) != 0))]
+        line, position, key, counts = line[common], position[common], key[common], (members[common] & np.uint64(0xFFFFFFFF)).astype(np.int64)
         # a very common entry is compared block by block with itself and all others, so that no task gets it whole
-        blocks = -(-counts[np.searchsorted(keys, key)] // BLOCK)
+        blocks = -(-counts // BLOCK)
         mine = (lines.sets[line] % blocks.astype(np.uint64)).astype(np.int64)
         row = np.repeat(np.arange(len(line)), blocks)
         other = np.arange(len(row)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
