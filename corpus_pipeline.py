@@ -40,10 +40,10 @@ def drop_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first row of each group of near copies."""
-    rows = docs.withColumn("row_number", F.monotonically_increasing_id())
-    first = near_copies(rows, id="row_number").where("row_number = component_id").select("row_number")
-    return rows.join(first, "row_number", "left_semi").select(docs.columns)
+    """Keep one row of each group of near copies."""
+    rows = _whole_rows(docs).withColumn("key", F.xxhash64("row.doc_id", "text"))  # only equal rows share a key
+    one = near_copies(rows, id="key").where("key = component_id").select("key")
+    return rows.select("row", "key").join(one, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
