@@ -8,10 +8,11 @@ def test_every_stage_takes_effect(spark, tmp_path):
     vocabulary = ["".join(rng.choices("abcdefghij", k=rng.randrange(2, 9))) for _ in range(3000)]
     prose = lambda n: " ".join(rng.choices(vocabulary, k=n)) + "."
     item, shared, copied = prose(30), prose(25), prose(200)
+    wrapped = "\n".join(" ".join(copied.split()[i : i + 50]) for i in range(0, 200, 50))
     texts = {i: prose(80) + "\n" + prose(60) for i in range(120)}
     texts |= {i: prose(80).replace(" ", "### ") for i in range(200, 230)}
     texts |= {300: prose(50) + " " + item.upper(), 301: prose(60) + "\n" + shared, 302: shared + "\n" + prose(60)}
-    texts |= {303: copied, 304: copied + " more", 305: None, 306: ""}
+    texts |= {303: copied, 304: wrapped, 305: None, 306: ""}
     rows = [(i, t, "en", None, len(t or "")) for i, t in texts.items()]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame(rows + rows[:1], schema).write.parquet(f"{tmp_path}/documents.parquet")

@@ -17,7 +17,9 @@ from veracity.llm.repeated_passages import member
 #: Counters that tell frequent tokens from rare ones, and bits of a token: its frequency, then its hash.
 COUNTERS, RANK_BITS, TOKEN_BITS = 1 << 18, 5, 44
 #: Index entries that similar lines have in common for certain; lines with fewer common entries aren't compared.
-SURE_PAIRS = 3
+SURE_RUNS = 3
+#: Distinct words from which on a line is indexed by runs of three, which share less by chance, and not of two.
+LONG = 8
 #: Lines of a very common entry are compared in blocks of this many.
 BLOCK = 2048
 
@@ -79,27 +81,33 @@ class Lines:
     def text(self, i: int) -> bytes:
         return self.data[self.first[self.full[i]] : self.last[self.full[i]]].tobytes()
 
-    def entries(self, which: np.ndarray, threshold: float, key_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Line, position and key of the first neighbouring token pairs of the lines ``which``.
+    def entries(self, which: np.ndarray, threshold: float, key_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Line, run length, position and key of the first runs of neighbouring tokens of the lines ``which``.
 
-        Their number is such that a similar line has SURE_PAIRS of them in its own entries too, or all that it must share if that is less.
+        Their number is such that a similar line has SURE_RUNS of them in its own entries too, or all that it must share if that is less.
         """
-        shared = shared_pairs(self.size[which], threshold)
-        n = np.maximum(self.size[which] - 1 - shared + np.minimum(shared, SURE_PAIRS), 0)
-        line = np.repeat(which, n)
-        place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        at = self.begin[line] + place
-        return line, place, words.mix(self.token[at] * np.uint64(0x9E3779B97F4A7C15) + self.token[at + 1]) >> np.uint64(64 - key_bits)
-
-
-def shared_pairs(size: np.ndarray, threshold: float) -> np.ndarray:
-    """How many pairs of neighbouring tokens a set of this size has in common with every similar one, at least.
+        found = []
+        for run, size in ((2, threshold * self.size[which] < LONG), (3, self.size[which] >= LONG)):
+            some = which[size]
+            shared = shared_runs(self.size[some], threshold, run)
+            n = np.maximum(self.size[some] - run + 1 - shared + np.minimum(shared, SURE_RUNS), 0)
+            line = np.repeat(some, n)
+            place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            key = np.full(len(line), run, np.uint64)
+            for i in range(run if len(line) else 0):
+                key = words.mix(key * np.uint64(0x9E3779B97F4A7C15) + self.token[self.begin[line] + place + i])
+            found.append((line, np.full(len(line), run), place, key >> np.uint64(64 - key_bits)))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+def shared_runs(size: np.ndarray, threshold: float, run: int) -> np.ndarray:
+    """How many runs of neighbouring tokens a set of this size has in common with every similar one, at least.
 
     Sets with n tokens in all and a similarity of at least t share t / (1 + t) * n tokens. Each token that only one of them
-    has parts at most one pair of shared neighbours, so n * (3t / (1 + t) - 1) - 1 pairs or more are the same.
+    has breaks fewer shared runs than a run has tokens; the others are the same in both.
     """
-    both = size + np.ceil(threshold * size - 1e-9)
-    return np.maximum(np.ceil(both * (3 * threshold / (1 + threshold) - 1) - 1 - 1e-9), 1).astype(np.int64)
+    both, breaks = size + np.ceil(threshold * size - 1e-9), run - 1
+    return np.maximum(np.ceil(both * ((1 + 2 * breaks) * threshold / (1 + threshold) - breaks) - breaks - 1e-9), 1).astype(np.int64)
 
 
 def similar(rows: list[tuple], threshold: float) -> Iterator[tuple]:
@@ -121,9 +129,9 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, id: str = "doc_i
 
     Earlier is a lower ``order``, by default ``id`` (of values that are no whole numbers: a lower hash), then a lower line number. Removed lines count as earlier
     lines too. Words lie between white space, with A-Z in lower case. Each distinct set is looked at once. Its tokens are put in order of
-    rarity, and the first pairs of neighbours in this order are its index entries: similar sets have some in common. Only lines with
+    rarity, and the first runs of neighbours in this order are its index entries: similar sets have some in common. Only lines with
     enough entries that occur twice are compared, word by word, if their lengths and the positions of the entry allow the similarity.
-    ``threshold`` must be over 0.6, as less similar sets may share no entry.
+    ``threshold`` must be over 0.7, as less similar sets may share no entry.
 
     Returns ``id``, ``n_lines`` (with words), ``n_removed`` and ``text`` (the lines left; those without words stay), one row for each row
     of ``docs``. Null texts stay null. Of repeated rows, one keeps its lines. Other columns are not read.
@@ -179,7 +187,7 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, id: str = "doc_i
 
     def ask_entries(table: pa.Table, replies: pa.Table) -> pa.Table:
         lines = Lines(table, ranks.value)
-        line, _, key = lines.entries(leading(lines, told(replies, 0)), threshold, key_bits)
+        line, _, _, key = lines.entries(leading(lines, told(replies, 0)), threshold, key_bits)
         # one number holds the count and, above it, the sum of a hash of the sets, which tells who has the entry
         return ask(table["chunk"][0].as_py(), 1, *exchange.counted(key, (lines.sets[line] << np.uint64(32)) + np.uint64(1)), key_bits)
 
@@ -193,14 +201,16 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, id: str = "doc_i
 
     def send_candidates(table: pa.Table, replies: pa.Table) -> pa.Table:
         lines, chunk = Lines(table, ranks.value), table["chunk"][0].as_py()
-        line, position, key = lines.entries(leading(lines, told(replies, 0)), threshold, key_bits)
+        line, run, position, key = lines.entries(leading(lines, told(replies, 0)), threshold, key_bits)
         replies = replies.filter(pa.array(replies["shard"].to_numpy() % 4 == 1)).sort_by("shard")
         keys = np.concatenate([np.empty(0, np.uint64), *(exchange.unpack_ascending(k.as_py()) for k in replies["keys"])])
         sums = np.concatenate([np.empty(0, np.uint64), *(exchange.unpack(c.as_py()) for c in replies["counts"])])
         common = np.flatnonzero(member(key, keys))
-        n = np.bincount(line[common], minlength=len(lines.size))
-        needed = np.minimum(shared_pairs(np.ceil(threshold * lines.size - 1e-9), threshold), SURE_PAIRS)
-        common = common[n[line[common]] >= needed[line[common]]]
+        n = np.zeros((len(lines.size), 4), np.int64)
+        np.add.at(n, (line[common], run[common]), 1)
+        for length in (2, 3):
+            needed = np.minimum(shared_runs(np.ceil(threshold * lines.size - 1e-9), threshold, length), SURE_RUNS)
+            common = common[(run[common] != length) | (n[line[common], length] >= needed[line[common]])]
         line, position, key = line[common], position[common], key[common]
         # of entries that the same sets have, one is enough; all of these sets choose the same one
         members = sums[np.searchsorted(keys, key)]
