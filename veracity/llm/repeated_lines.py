@@ -224,6 +224,8 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, id: str = "doc_i
         other = np.arange(len(row)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
         low, high = np.minimum(mine[row], other), np.maximum(mine[row], other)
         entry = words.mix(key[row] + words.mix((low * (1 << 32) + high).astype(np.uint64)))
+        order = np.argsort(entry, kind="stable")  # lines that are alike travel side by side, which compresses well
+        row, entry = row[order], entry[order]
         return pa.table(
             {
                 "shard": (entry % np.uint64(shards)).astype(np.int64),
