@@ -17,7 +17,7 @@ from veracity.llm.repeated_passages import member
 #: Counters that tell frequent tokens from rare ones, and bits of a token: its frequency, then its hash.
 COUNTERS, RANK_BITS, TOKEN_BITS = 1 << 18, 5, 44
 #: Index entries that similar lines have in common for certain; lines with fewer common entries aren't compared.
-SURE_RUNS = 3
+SURE_RUNS = 8
 #: Distinct words from which on a line is indexed by runs of three, which share less by chance, and not of two.
 LONG = 8
 #: Lines of a very common entry are compared in blocks of this many.
@@ -206,17 +206,22 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, id: str = "doc_i
         keys = np.concatenate([np.empty(0, np.uint64), *(exchange.unpack_ascending(k.as_py()) for k in replies["keys"])])
         sums = np.concatenate([np.empty(0, np.uint64), *(exchange.unpack(c.as_py()) for c in replies["counts"])])
         common = np.flatnonzero(member(key, keys))
-        n = np.zeros((len(lines.size), 4), np.int64)
-        np.add.at(n, (line[common], run[common]), 1)
-        for length in (2, 3):
-            needed = np.minimum(shared_runs(np.ceil(threshold * lines.size - 1e-9), threshold, length), SURE_RUNS)
-            common = common[(run[common] != length) | (n[line[common], length] >= needed[line[common]])]
-        line, position, key = line[common], position[common], key[common]
-        # of entries that the same sets have, one is enough; all of these sets choose the same one
+        line, run, position, key = line[common], run[common], position[common], key[common]
         members = sums[np.searchsorted(keys, key)]
-        order = np.lexsort((key, members, line))
-        common = order[np.flatnonzero((np.diff(line[order], prepend=-1) != 0) | (np.diff(members[order], prepend=~members[order[:1]]) != 0))]
-        line, position, key, counts = line[common], position[common], key[common], (members[common] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        counts = (members & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        # entries that the same sets have form a class, of which one is enough; all of these sets choose the same one
+        order = np.lexsort((key, members, run, line))
+        line, run, position, key, members, counts = (x[order] for x in (line, run, position, key, members, counts))
+        first = np.flatnonzero((np.diff(line * 4 + run, prepend=-1) != 0) | (np.diff(members, prepend=~members[:1]) != 0))
+        alike = np.diff(first, append=len(line))
+        # a similar line shares enough entries: those of a class of two lines, and others that more lines have
+        others = np.bincount(line * 4 + run, counts > 2, 4 * len(lines.size))
+        needed = np.zeros((len(lines.size), 4))
+        for length in (2, 3):
+            needed[:, length] = np.minimum(shared_runs(np.ceil(threshold * lines.size - 1e-9), threshold, length), SURE_RUNS)
+        here = line[first] * 4 + run[first]
+        first = first[np.where(counts[first] > 2, 0, alike) + others[here] >= needed.ravel()[here]]
+        line, position, key, counts = line[first], position[first], key[first], counts[first]
         # a very common entry is compared block by block with itself and all others, so that no task gets it whole
         blocks = -(-counts // BLOCK)
         mine = (lines.sets[line] % blocks.astype(np.uint64)).astype(np.int64)
