@@ -122,7 +122,7 @@ def test_scoring_stream_equals_batch_and_restarts_cleanly(spark, tmp_path):
         "row_id string, content string, label int",
     )
     features = fit_feature_model(train)
-    model = m.fit_logistic(features.transform(train), max_iter=30)
+    whole = PipelineModel(stages=[features, m.fit_logistic(features.transform(train), max_iter=30)])
     req = [(1, "official statement today.", "api"), (2, "SHOCKING HOAX!!!", "chat"), (3, None, "api"), (2, "SHOCKING HOAX!!!", "chat")]
     import datetime as dt
 
@@ -132,13 +132,36 @@ def test_scoring_stream_equals_batch_and_restarts_cleanly(spark, tmp_path):
     src = str(tmp_path / "src")
     spark.createDataFrame([(i, t0, ch, tx, None) for i, tx, ch in req[:2]], schema).coalesce(1).write.parquet(f"{src}/a")
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
-    score_request_stream(spark, f"{src}/*", sink, ckpt, features, model)
+    score_request_stream(spark, f"{src}/*", sink, ckpt, whole)
     spark.createDataFrame([(i, t0, ch, tx, None) for i, tx, ch in req[2:]], schema).coalesce(1).write.parquet(f"{src}/b")
-    streamed = score_request_stream(spark, f"{src}/*", sink, ckpt, features, model)
+    streamed = score_request_stream(spark, f"{src}/*", sink, ckpt, whole)
     assert streamed.count() == 4
-    batch = score_requests(df.select("request_id", "received_at", "text").distinct(), features, model)
+    batch = score_requests(df.select("request_id", "received_at", "text").distinct(), whole)
     a = sorted(map(tuple, streamed.distinct().collect()))
     b = sorted(map(tuple, batch.collect()))
     assert a == b
     failed = [r for r in a if r[0] == 3][0]
     assert failed[2:] == (0.5, -1, "error")
+
+
+def test_newton_reaches_the_optimum_on_badly_scaled_features(spark):
+    from pyspark.sql import functions as F
+
+    from veracity.operators.linear import fit_linear, log_loss
+
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 3)) * [1.0, 1e4, 1e-2]
+    y = (x[:, 0] + x[:, 1] / 1e4 + rng.normal(size=300) > 0).astype(int)
+    train = spark.createDataFrame([(Vectors.dense(a), int(b)) for a, b in zip(x, y)], ["features", "label"])
+    w = fit_linear(train, "features", F.col("label"), log_loss, 0.5)
+    residual = 1 / (1 + np.exp(-(x @ w[:-1] + w[-1]))) - y
+    gradient = np.append(w[:-1] + 0.5 * x.T @ residual, 0.5 * residual.sum())
+    assert np.abs(gradient / np.append(np.abs(x).sum(axis=0), 300)).max() < 1e-6
+
+
+def test_a_damaged_model_is_not_reported_as_missing(spark, rows, tmp_path):
+    path = m.save_model(SMALL["logistic_regression"](rows, out="probability_real", name="x"), str(tmp_path), "x")
+    (tmp_path / path.removeprefix(f"{tmp_path}/") / "metadata").rename(tmp_path / "elsewhere")
+    with pytest.raises(Exception) as failure:
+        m.load_model(spark, str(tmp_path), "x")
+    assert not isinstance(failure.value, FileNotFoundError)

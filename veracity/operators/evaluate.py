@@ -113,11 +113,11 @@ def roc_auc(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Exact area under the ROC curve per group; tied positive-negative pairs count half."""
     by = by or GROUP
     ladder = score_ladder(scored, by)
-    pairs = F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))
+    pairs = F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg"))
     a = ladder.groupBy(*by).agg(
         F.sum(pairs).alias("_won"), F.max("positives").alias("positives"), F.max("negatives").alias("negatives")
     )
-    denom = F.col("positives") * F.col("negatives")
+    denom = F.col("positives").cast("double") * F.col("negatives")  # as integers, large tables would overflow
     return a.select(*by, "positives", "negatives", F.when(denom > 0, F.col("_won") / denom).alias("auc"))
 
 

@@ -337,7 +337,7 @@ def length_histogram(m: DataFrame, measures: list[str] | None = None, bins: int
     )
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     b = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
-        F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(bins - 1))
+        F.least(F.floor((F.col("v") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))), F.lit(bins - 1))
     ).cast("int")
     counted = (
         long.join(F.broadcast(ranges.select("measure", "lo", "hi")), "measure")
@@ -367,7 +367,7 @@ def _length_histogram_sql(bins: int) -> str:
 WITH m AS ({RAW_MEASURES_SQL}), l AS ({unions}),
 rg AS (SELECT measure, min(v) AS lo, max(v) AS hi, (max(v) - min(v)) / {float(bins)} AS w FROM l GROUP BY measure),
 c AS (SELECT l.measure, l.label,
-        CAST(CASE WHEN hi = lo THEN 0 ELSE least(floor((v - lo) / w), {bins - 1}) END AS INTEGER) AS bin, count(*) AS cnt
+        CAST(CASE WHEN hi = lo THEN 0 ELSE least(floor((v - lo) * {bins} / (hi - lo)), {bins - 1}) END AS INTEGER) AS bin, count(*) AS cnt
       FROM l JOIN rg USING (measure) WHERE v IS NOT NULL GROUP BY ALL),
 g AS (SELECT rg.*, lb.label, CAST(b.range AS INTEGER) AS bin FROM rg
       JOIN (SELECT DISTINCT measure, label FROM l) lb USING (measure) CROSS JOIN range({bins}) b)
@@ -595,16 +595,10 @@ FROM rc WHERE year_month IS NOT NULL GROUP BY year_month ORDER BY year_month
 
 
 def word_frequencies(r: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """(label, word, count) over all texts: letter words of 3+ ASCII letters, stop words removed.
-
-    The stop list is a fixed-size dimension; it is broadcast only after its size is checked.
-    """
+    """(label, word, count) over all texts: letter words of 3+ ASCII letters, stop words removed."""
     words = r.select("label", F.explode(letter_words("text")).alias("word"))
     counts = words.groupBy("label", "word").agg(F.count(F.lit(1)).alias("count"))
-    stops = stop_words.select(F.col("word")).distinct()
-    if stops.count() <= 100_000:
-        stops = F.broadcast(stops)
-    return counts.join(stops, "word", "left_anti")
+    return counts.join(stop_words.select("word"), "word", "left_anti")
 
 
 def top_words(r: DataFrame, stop_words: DataFrame, n: int = 20) -> DataFrame:

@@ -176,32 +176,29 @@ def gram_times(vectors: DataFrame, col: str, z: np.ndarray) -> np.ndarray:
 
 
 def truncated_svd(
-    vectors: DataFrame, col: str, width: int, k: int, oversample: int = 300, power_iters: int = 3, seed: int = 42,
+    vectors: DataFrame, col: str, width: int, k: int, oversample: int = 300, max_iters: int = 200, seed: int = 42,
     rel_tol: float = 1e-9,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Right singular vectors (width x k') and singular values of the uncentred row matrix.
 
     Randomised subspace iteration with a Rayleigh-Ritz step (Halko, Martinsson and Tropp 2011):
-    a width x l basis is refined by ``power_iters`` distributed multiplications with X^T X, then
-    the small l x l problem is solved on the driver. When l reaches the number of rows (or the
-    width) the basis spans the whole row space and the result is exact. k' is k capped at the
-    numerical rank. Each component's sign makes its largest-magnitude entry positive.
+    a width x l basis is multiplied by X^T X, one distributed pass at a time, until the wanted vectors v
+    satisfy X^T X v = lambda v to within 1e-11 of the largest lambda, whatever the number of rows. k' is k
+    capped at the numerical rank. Each component's sign makes its largest-magnitude entry positive.
     """
     n = vectors.count()
     sketch = max(1, min(width, n, k + oversample))
     rng = np.random.default_rng(seed)
     z, _ = np.linalg.qr(rng.standard_normal((width, sketch)))
-    exact = sketch >= min(n, width)
-    iters = 1 if exact else power_iters
-    for _ in range(iters):
+    for _ in range(max_iters):
         w = gram_times(vectors, col, z)
+        c = z.T @ w
+        evals, evecs = np.linalg.eigh((c + c.T) / 2.0)
+        evals, evecs = evals[::-1], evecs[:, ::-1]
+        off = np.linalg.norm(w @ evecs[:, :k] - z @ evecs[:, :k] * evals[:k], axis=0)
+        if off.max(initial=0.0) <= 1e-11 * max(evals[0], 1e-300):
+            break
         z, _ = np.linalg.qr(w)
-    w = gram_times(vectors, col, z)
-    c = z.T @ w
-    c = (c + c.T) / 2.0
-    evals, evecs = np.linalg.eigh(c)
-    order = np.argsort(evals)[::-1]
-    evals, evecs = evals[order], evecs[:, order]
     top = max(float(evals[0]), 0.0) if len(evals) else 0.0
     rank = int(np.sum(evals > rel_tol * top)) if top > 0 else 0
     k = min(k, rank)

@@ -7,6 +7,7 @@ under a models folder in the cluster's shared root, with a ``best_model`` alias.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import logging
 from functools import reduce
@@ -15,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veracity.operators import features as feat
@@ -28,7 +29,8 @@ from veracity.operators.split import stratified_split as split_rows
 from veracity.operators.split import training_rows as dedup_training_rows
 from veracity.operators.stages import AssembleArrays, DropColumns, Handcrafted, SentenceEmbedding
 from veracity.plans.dashboards import articles
-from veracity.session import shared_root
+from veracity.session import run_dir, shared_root
+from veracity.sources.tables import table_path
 
 log = logging.getLogger("veracity")
 
@@ -95,6 +97,10 @@ def readability_scores(spark: SparkSession, root: str) -> DataFrame:
     return staged.select(*OUT, readability("content", F.col("_rwords")))
 
 
+#: Fits that run side by side; each is a chain of small jobs, so one alone leaves most of a cluster idle.
+PARALLEL_FITS = 8
+
+
 def _train(s: DataFrame) -> DataFrame:
     return s.where(F.col("split") == "train")
 
@@ -121,9 +127,15 @@ def svd_features(spark: SparkSession, root: str) -> DataFrame:
     return proj.transform(t).select(*OUT, "svd")
 
 
+def sentence_encoder(spark: SparkSession, root: str) -> SentenceEmbedding:
+    """The pretrained encoder whose two files are the rows of the table ``encoder_files``."""
+    files = {r.file: bytes(r.content) for r in spark.read.parquet(table_path(root, "encoder_files")).collect()}
+    model, tokenizer = base64.b64encode(files["model.onnx"]).decode(), files["tokenizer.json"].decode()
+    return SentenceEmbedding(inputCol="content", outputCol="embedding", kind="onnx", model=model, tokenizer=tokenizer)
+
+
 def text_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    emb = SentenceEmbedding(inputCol="content", outputCol="embedding")
-    return emb.transform(split(spark, root)).select(*OUT, "embedding")
+    return sentence_encoder(spark, root).transform(split(spark, root)).select(*OUT, "embedding")
 
 
 def fit_feature_model(train: DataFrame, encoder: SentenceEmbedding | None = None) -> PipelineModel:
@@ -145,11 +157,16 @@ def fit_feature_model(train: DataFrame, encoder: SentenceEmbedding | None = None
 
 
 def featurised(spark: SparkSession, root: str, encoder: SentenceEmbedding | None = None) -> tuple[DataFrame, PipelineModel]:
-    """All split rows with assembled features (persisted), and the fitted feature model."""
+    """All split rows with assembled features, and the fitted feature model.
+
+    The rows are written to the shared folder once, in files of the usual partition size, and every fit reads them there.
+    """
+    path = run_dir(spark, "features")
     s = split(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    model = fit_feature_model(_train(s), encoder)
-    out = model.transform(s).persist(StorageLevel.MEMORY_AND_DISK)
-    return out, model
+    model = fit_feature_model(_train(s), encoder or sentence_encoder(spark, root))
+    model.transform(s).hint("rebalance").write.parquet(path)
+    s.unpersist()
+    return spark.read.parquet(path), model
 
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
@@ -185,12 +202,15 @@ def _evaluate(model: PipelineModel, data: DataFrame, name: str) -> DataFrame:
     return split_metrics(model.transform(data), name)
 
 
+def _save(spark: SparkSession, root: str, name: str, features: PipelineModel, model: PipelineModel) -> None:
+    """Save the way from text to probability as one version, so that a classifier never meets other features."""
+    m.save_model(PipelineModel(stages=[features, model]), models_root(spark, root), name)
+
+
 def _train_one(spark: SparkSession, root: str, name: str, trainer) -> DataFrame:
     f, feature_model = featurised(spark, root)
     model = trainer(_train(f), out="probability_real", name=name)
-    store = models_root(spark, root)
-    m.save_model(feature_model, store, "features")
-    m.save_model(model, store, name)
+    _save(spark, root, name, feature_model, model)
     metrics = _evaluate(model, f, name)
     if name == "gradient_boosting":
         val = metrics.where(F.col("split") == "validation").select("auc").first()
@@ -212,17 +232,15 @@ def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
 
 def out_of_fold_scores(spark: SparkSession, root: str) -> DataFrame:
     f, _ = featurised(spark, root)
-    oof = m.out_of_fold_scores(_train(f), m.BASE_TRAINERS, keep=("content",))
+    oof = m.out_of_fold_scores(_train(f), m.BASE_TRAINERS, keep=("content",), parallelism=PARALLEL_FITS)
     return oof.select("content", "label", "fold", "model", "probability_real")
 
 
 def train_stacking_ensemble(spark: SparkSession, root: str) -> DataFrame:
     f, feature_model = featurised(spark, root)
-    model, _, _ = m.fit_stack(_train(f), m.BASE_TRAINERS)
-    store = models_root(spark, root)
-    m.save_model(feature_model, store, "features")
-    m.save_model(model, store, "stacking_ensemble")
-    m.set_best_model(spark, store, "stacking_ensemble")
+    model, _, _ = m.fit_stack(_train(f), m.BASE_TRAINERS, parallelism=PARALLEL_FITS)
+    _save(spark, root, "stacking_ensemble", feature_model, model)
+    m.set_best_model(spark, models_root(spark, root), "stacking_ensemble")
     return _evaluate(model, f, "stacking_ensemble")
 
 
@@ -230,7 +248,7 @@ def train_notebook_models(spark: SparkSession, root: str) -> DataFrame:
     f, _ = featurised(spark, root)
     train = _train(f)
     trainers = m.notebook_trainers()
-    stack, _, bases = m.fit_stack(train, trainers, name="notebook_stack")
+    stack, _, bases = m.fit_stack(train, trainers, name="notebook_stack", parallelism=PARALLEL_FITS)
     results = [_evaluate(model, f, name) for name, model in bases.items()]
     results.append(_evaluate(stack, f, "notebook_stack"))
     return reduce(DataFrame.unionByName, results)
@@ -256,7 +274,7 @@ def grid_search_logistic(spark: SparkSession, root: str, folds: int = 3, paralle
     data = assign_folds(_train(f), folds).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     for fold in range(folds):
-        fit_rows = m.compact(data.where(F.col("fold") != fold))
+        fit_rows = data.where(F.col("fold") != fold)
         held = data.where(F.col("fold") == fold)
         n = fit_rows.count()
         for k in GRID_PCA:
@@ -273,7 +291,7 @@ def grid_search_logistic(spark: SparkSession, root: str, folds: int = 3, paralle
                     elasticNetParam=1.0 if pen == "l1" else 0.0,
                     standardization=False,
                     maxIter=5000,
-                    tol=m.TOL,
+                    tol=1e-4,
                 ).fit(fit_x)
                 scored = lr.transform(held_x).select(
                     F.lit("g").alias("model"),
@@ -291,10 +309,8 @@ def grid_search_logistic(spark: SparkSession, root: str, folds: int = 3, paralle
     res = spark.createDataFrame(rows, "pca_k int, c double, penalty string, fold int, auc double")
     agg = res.groupBy("pca_k", "c", "penalty").agg(F.avg("auc").alias("mean_auc"))
     order = [F.col("mean_auc").desc(), F.col("c").asc(), F.when(F.col("penalty") == "l2", 0).otherwise(1), F.col("pca_k").asc_nulls_last()]
-    best = agg.orderBy(*order).limit(1).select("pca_k", "c", "penalty", F.lit(True).alias("_best"))
-    return agg.join(best, ["pca_k", "c", "penalty"], "left").select(
-        "pca_k", "c", "penalty", "mean_auc", F.coalesce("_best", F.lit(False)).alias("best")
-    )
+    rank = F.row_number().over(Window.orderBy(*order))  # over the grid's points only
+    return agg.select("pca_k", "c", "penalty", "mean_auc", (rank == 1).alias("best"))
 
 
 def train_credibility_models(spark: SparkSession, root: str) -> DataFrame:
@@ -307,47 +323,32 @@ def train_credibility_models(spark: SparkSession, root: str) -> DataFrame:
     f, feature_model = featurised(spark, root)
     log.info("splits: %s", [r.asDict() for r in summarize_splits(f).collect()])
     train = _train(f)
-    store = models_root(spark, root)
-    m.save_model(feature_model, store, "features")
-    stack, _, bases = m.fit_stack(train, m.BASE_TRAINERS)
+    stack, _, bases = m.fit_stack(train, m.BASE_TRAINERS, parallelism=PARALLEL_FITS)
     results = []
-    for name, model in bases.items():
-        m.save_model(model, store, name)
+    for name, model in {**bases, "stacking_ensemble": stack}.items():
+        _save(spark, root, name, feature_model, model)
         results.append(_evaluate(model, f, name))
-    m.save_model(stack, store, "stacking_ensemble")
-    m.set_best_model(spark, store, "stacking_ensemble")
-    results.append(_evaluate(stack, f, "stacking_ensemble"))
+    m.set_best_model(spark, models_root(spark, root), "stacking_ensemble")
     return reduce(DataFrame.unionByName, results)
 
 
 # ---------------------------------------------------------------- scoring
 
 
-def saved_models(spark: SparkSession, root: str) -> tuple[PipelineModel, PipelineModel]:
-    """The saved feature model and best model for ``root``; trains them first if none are saved."""
-    store = models_root(spark, root)
-    try:
-        return m.load_model(spark, store, "features"), m.load_best_model(spark, store)
-    except FileNotFoundError:
-        train_credibility_models(spark, root).collect()
-        return m.load_model(spark, store, "features"), m.load_best_model(spark, store)
-
-
 def score_texts(spark: SparkSession, root: str) -> DataFrame:
     from veracity.operators.scoring import score_requests
     from veracity.sources.tables import SCORE_REQUESTS, read_table
 
-    features, best = saved_models(spark, root)
+    best = m.load_best_model(spark, models_root(spark, root))
     requests = read_table(spark, root, SCORE_REQUESTS)
-    return score_requests(requests.select("request_id", "text").distinct(), features, best)
+    return score_requests(requests.select("request_id", "text").distinct(), best)
 
 
 def score_request_stream(spark: SparkSession, root: str) -> DataFrame:
-    from veracity.session import run_dir
     from veracity.sources.tables import SCORE_REQUESTS
     from veracity.streaming.scoring import score_request_stream as stream
 
-    features, best = saved_models(spark, root)
+    best = m.load_best_model(spark, models_root(spark, root))
     run = run_dir(spark, "score-stream")
     source = f"{root.rstrip('/')}/{{{SCORE_REQUESTS}.parquet}}"
-    return stream(spark, source, f"{run}/scored", f"{run}/checkpoint", features, best)
+    return stream(spark, source, f"{run}/scored", f"{run}/checkpoint", best)

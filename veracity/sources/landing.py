@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -123,7 +124,10 @@ def parse_article_csv(content: bytes) -> Iterator[tuple[int, str | None, str | N
     if not content:
         return
     text = bytes(content).decode("utf-8-sig", errors="replace")
-    reader = csv.reader(io.StringIO(text, newline=""))
+    # a carriage return ends a record only before a line feed; on its own it is part of a field
+    mark = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+    csv.field_size_limit(2**31 - 1)
+    reader = csv.reader(io.StringIO(re.sub("\r(?!\n)", mark, text), newline=""))
     header = next(reader, None)
     if header is None:
         return
@@ -134,18 +138,17 @@ def parse_article_csv(content: bytes) -> Iterator[tuple[int, str | None, str | N
         if not values:
             continue
         n += 1
+        values = [v.replace(mark, "\r") for v in values]
         yield (n, *[_field(values, index[c]) for c in RAW_ARTICLE_COLUMNS])
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
         for key, content, label in zip(batch["object_key"], batch["content"], batch["label"]):
-            for rec in parse_article_csv(content):
-                out.append((key, rec[0], rec[1], rec[2], rec[3], rec[4], int(label)))
-        yield pd.DataFrame(
-            out, columns=["object_key", "record_no", "title", "text", "subject", "date", "label"]
-        ).astype({"record_no": "int64", "label": "int32"})
+            records = [(key, *record, int(label)) for record in parse_article_csv(content)]
+            yield pd.DataFrame(
+                records, columns=["object_key", "record_no", "title", "text", "subject", "date", "label"]
+            ).astype({"record_no": "int64", "label": "int32"})
 
 
 def read_landing_articles(objects: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
 }
 # On reading, only unquoted empty fields are null and quoted empty fields stay empty strings.
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": True, "nullValue": "\u0000", "emptyValue": ""}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": True, "emptyValue": ""}
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -109,7 +109,8 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema=SILVER) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    # a null value that no field can have, so that every written field comes back as it was
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS, nullValue=uuid.uuid4().hex).csv(path)
 
 
 def read_articles_csv(spark: SparkSession, path: str) -> DataFrame:
