@@ -79,7 +79,8 @@ def score_texts(docs: DataFrame, training: Column, order: int = 3, weight: float
         keys, counts = np.concatenate(sent), np.concatenate([exchange.unpack(c.as_py()) for c in table["counts"]])
         unique, total = exchange.counted(keys, counts)
         told = [exchange.pack(total[np.searchsorted(unique, k)]) for k in sent]
-        return table.set_column(3, "counts", pa.array(told, pa.binary()))
+        # a chunk knows what it asked, so the keys needn't travel back
+        return table.set_column(2, "keys", pa.nulls(len(told), pa.binary())).set_column(3, "counts", pa.array(told, pa.binary()))
 
     def vocabulary(batches):
         """Tokens of training rows, packed for the shard that counts them."""
@@ -103,9 +104,9 @@ def score_texts(docs: DataFrame, training: Column, order: int = 3, weight: float
         probability = before = known = None
         for n, (ending, keys) in enumerate(grams(token, place)):
             mine = told.filter(pa.array(shard == n))
-            unique = np.concatenate([np.empty(0, np.uint64), *(exchange.unpack_ascending(k.as_py()) for k in mine["keys"])])
+            counts = np.concatenate([np.empty(0, np.uint64), *(exchange.unpack(c.as_py()) for c in mine["counts"])])
             seen = np.zeros(len(token))
-            seen[ending] = np.concatenate([np.empty(0, np.uint64), *(exchange.unpack(c.as_py()) for c in mine["counts"])])[np.searchsorted(unique, keys)]
+            seen[ending] = counts[np.searchsorted(exchange.counted(keys)[0], keys)]
             if n == 0:
                 known = seen
                 unknown = discount * train_types / train_tokens if train_tokens else 1.0
