@@ -145,13 +145,13 @@ def _bounded(benchmark: DataFrame) -> Iterator[list[tuple[str | None, str]]]:
 
 
 def _search(docs: DataFrame, items: list[tuple[str | None, str]], size: int, kept: list[str]):
-    shared = docs.sparkSession.sparkContext.broadcast(Windows(items, size))
+    windows = Windows(items, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in words.parts(batch["text"], PART_BYTES):
                 part = batch.slice(a, b - a)
-                yield pa.record_batch({"id": part["id"], **_mark(part, shared.value), **{c: part[c] for c in kept}})
+                yield pa.record_batch({"id": part["id"], **_mark(part, windows), **{c: part[c] for c in kept}})
 
     return run
 

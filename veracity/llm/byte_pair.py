@@ -126,7 +126,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", text:
     vocabulary's tokens joined by one space; null without ``decode``), one row for each row of ``docs``. Null and empty texts have
     no tokens. Special tokens that a text spells out become their own ids. Other columns are not read.
     """
-    coder = docs.sparkSession.sparkContext.broadcast(WordPairCoder(tokenizer_file))
+    coder = WordPairCoder(tokenizer_file)
     kind = docs.schema[id].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,13 +135,13 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id: str = "doc_id", text:
             ends = np.cumsum([len(t) for t in texts]) // PART_CHARS
             for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
                 if len(part):
-                    ids = coder.value.encode(texts[part[0] : part[-1] + 1])
+                    ids = coder.encode(texts[part[0] : part[-1] + 1])
                     yield pa.record_batch(
                         {
                             "id": batch["id"].slice(part[0], len(part)),
                             "n_tokens": pa.array([len(i) for i in ids], pa.int64()),
                             "ids": pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary()),
-                            "decoded": pa.array([coder.value.decode(i) if decode else None for i in ids], pa.string()),
+                            "decoded": pa.array([coder.decode(i) if decode else None for i in ids], pa.string()),
                         }
                     )
 

@@ -203,12 +203,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id: str = "doc_id", te
     Returns ``id`` and ``score`` (0 to 1), one row for each row of ``docs``. Null and empty texts, and those without a
     word like any landmark, get the same low score. Without toxic labels all texts do. Other columns are not read.
     """
-    shared, kind = docs.sparkSession.sparkContext.broadcast(model), docs.schema[id].dataType.simpleString()
+    kind = docs.schema[id].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in words.parts(batch["text"], PART_BYTES):
-                yield pa.record_batch({"id": batch["id"].slice(a, b - a), "score": shared.value.score(batch["text"].slice(a, b - a)).astype(float)})
+                yield pa.record_batch({"id": batch["id"].slice(a, b - a), "score": model.score(batch["text"].slice(a, b - a)).astype(float)})
 
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     return rows.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id)
