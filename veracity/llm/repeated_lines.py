@@ -77,6 +77,8 @@ class Lines:
         self.begin = np.flatnonzero(np.diff(line, prepend=-1))
         self.size = np.diff(self.begin, append=len(line))
         self.sets = words.mix(np.add.reduceat(words.mix(self.token), self.begin)) if len(line) else self.token
+        # 64 bits, of which each token flips one
+        self.sketch = np.bitwise_xor.reduceat(np.uint64(1) << (self.token & np.uint64(63)), self.begin) if len(line) else self.token
 
     def text(self, i: int) -> bytes:
         return self.data[self.first[self.full[i]] : self.last[self.full[i]]].tobytes()
@@ -110,18 +112,26 @@ def shared_runs(size: np.ndarray, threshold: float, run: int) -> np.ndarray:
     return np.maximum(np.ceil(both * ((1 + 2 * breaks) * threshold / (1 + threshold) - breaks) - breaks - 1e-9), 1).astype(np.int64)
 
 
-def similar(rows: list[tuple], threshold: float) -> Iterator[tuple]:
-    """The rows, in order, with an earlier row that shares enough words. A row is what it is compared by, its text and the place of the entry."""
-    seen: list[tuple[int, int, set[bytes]]] = []
-    for row in rows:
-        tokens = set(row[1].lower().split())
-        n, place = len(tokens), row[2]
-        for m, other, before in seen:
-            least = threshold * (n + m) / (1 + threshold) - 1e-9
-            if min(n, m) >= threshold * max(n, m) - 1e-9 and min(place, other) + min(n - place, m - other) >= least and len(tokens & before) >= least:
-                yield row
-                break
-        seen.append((n, place, tokens))
+def add_similar(rows: list[tuple], threshold: float, found: set) -> None:
+    """Add to ``found`` the names of the rows, in order, that share enough words with an earlier row.
+
+    A row is its name, its text, the position of the entry, its number of words and their sketch (see ``Lines``).
+    Names found before are not compared again. The row that matched last is tried first, as copies of one line follow each other.
+    """
+    share, seen = threshold / (1 + threshold), []
+    for name, line, place, n, sketch in rows:
+        low, high, tokens = threshold * n - 1e-9, n / threshold + 1e-9, None
+        for i, (text, other, m, bits) in enumerate(seen if name not in found else ()):
+            if low <= m <= high:
+                least = share * (n + m) - 1e-9
+                # words that only one of both has flip a bit each, so there are at least as many as bits that differ
+                if (sketch ^ bits).bit_count() <= n + m - 2 * least and min(place, other) + min(n - place, m - other) >= least:
+                    tokens = tokens or set(line.lower().split())
+                    if len(tokens.intersection(text.lower().split())) >= least:
+                        found.add(name)
+                        seen.insert(0, seen.pop(i))
+                        break
+        seen.append((line, place, n, sketch))
 
 
 def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, id: str = "doc_id", text: str = "text", order: str | None = None) -> DataFrame:
@@ -239,6 +249,8 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, id: str = "doc_i
                 "chunk": np.full(len(row), chunk),
                 "line": line[row],
                 "position": position[row],
+                "size": lines.size[line][row],
+                "sketch": lines.sketch[line][row].view(np.int64),
                 "set": lines.sets[line][row].view(np.int64),
                 "words": pa.array([lines.text(i) for i in line.tolist()], pa.binary()).take(row),
             }
@@ -247,10 +259,11 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, id: str = "doc_i
     def compare(table: pa.Table) -> pa.Table:
         """The sets that have an earlier similar one, for the chunks that they came from."""
         table = table.sort_by([(c, "ascending") for c in ("entry", "place", "chunk", "line")])
-        columns = [table[c].to_pylist() for c in ("entry", "chunk", "set", "words", "position")]
-        found = set()
+        columns = [table[c].to_pylist() for c in ("entry", "chunk", "set", "words", "position", "size")]
+        columns.append(table["sketch"].to_numpy().view(np.uint64).tolist())
+        found: set[tuple[int, int]] = set()
         for _, rows in groupby(zip(*columns), key=lambda r: r[0]):
-            found.update(r[0] for r in similar([((chunk, key), line, position) for _, chunk, key, line, position in rows], threshold))
+            add_similar([((chunk, key), *row) for _, chunk, key, *row in rows], threshold, found)
         chunk, key = np.array(sorted(found), np.int64).reshape(-1, 2).T
         parts = np.flatnonzero(np.diff(chunk, prepend=-1))
         keys = [np.sort(k.view(np.uint64)) for k in np.split(key, parts[1:])] if len(chunk) else []
@@ -275,7 +288,7 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, id: str = "doc_i
     shards = 8 << shard_bits
     late = exchange.answers(chunks.groupBy("chunk").applyInArrow(ask_first, exchange.PACKED), name_late)
     common = exchange.answers(exchange.told(chunks, late, ask_entries, exchange.PACKED), name_common)
-    candidates = exchange.told(chunks, late.unionByName(common), send_candidates, "shard long, entry long, place long, chunk long, line long, position long, set long, words binary")
+    candidates = exchange.told(chunks, late.unionByName(common), send_candidates, "shard long, entry long, place long, chunk long, line long, position long, size long, sketch long, set long, words binary")
     matched = exchange.answers(candidates, compare)
     kind = docs.schema["id"].dataType.simpleString()
     return exchange.told(chunks, late.unionByName(matched), remove, f"id {kind}, n_lines long, n_removed long, text string").withColumnsRenamed({"id": id, "text": text})
