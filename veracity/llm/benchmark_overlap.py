@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from veracity.llm import words
 from veracity.session import shared_root
 
-#: Bytes in a block of the shift tables.
-BLOCK = 3
+#: Bytes in a block of the shift tables, if the strings are that long, and the binary logarithm of a table's size.
+BLOCK, TABLE_BITS = 6, 18
 #: Bytes of test texts whose strings are searched for in one pass over the documents.
 PASS_BYTES = 16 << 20
 #: Bytes of documents that are searched at a time, and that one cursor walks through.
@@ -47,10 +47,11 @@ class Patterns:
     def __init__(self, strings: list[bytes]):
         self.window = min(map(len, strings))
         heads = np.frombuffer(b"".join(s[: self.window] for s in strings), np.uint8).reshape(len(strings), self.window)
-        self.shift = np.full(1 << 16, self.window - BLOCK + 1, np.int64)
-        for end in range(BLOCK, self.window + 1):
-            block = self.block(heads[:, end - BLOCK : end].T)
-            self.shift[block] = np.minimum(self.shift[block], self.window - end)
+        self.width = min(BLOCK, self.window)
+        self.shift = np.full(1 << TABLE_BITS, self.window - self.width + 1, np.uint32)
+        eights, last = words.eights(heads.ravel()), np.arange(1, len(strings) + 1) * self.window - self.width
+        for shift in range(self.window - self.width, -1, -1):  # shorter shifts come later and replace longer ones
+            self.shift[self.places(eights, last - shift)] = shift
         suffix = self.suffix(heads.ravel(), np.arange(1, len(strings) + 1) * self.window)
         order = np.argsort(suffix, kind="stable")
         self.suffixes, self.first = np.unique(suffix[order], return_index=True)
@@ -58,10 +59,10 @@ class Patterns:
         self.strings = [strings[i] for i in order]
         self.order = order
 
-    @staticmethod
-    def block(three: np.ndarray) -> np.ndarray:
-        code = three[0].astype(np.uint32) | three[1].astype(np.uint32) << np.uint32(8) | three[2].astype(np.uint32) << np.uint32(16)
-        return (code * np.uint32(0x9E3779B1)) >> np.uint32(16)
+    def places(self, eights: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Places in the shift table of the blocks that start there."""
+        code = eights[starts] << np.uint64(64 - 8 * self.width)
+        return (code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)
 
     def suffix(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return words.hashes(data, ends - self.window, ends)
@@ -70,11 +71,11 @@ class Patterns:
         """Start and string number of every occurrence. Many cursors walk through the data side by side."""
         at = np.arange(self.window, len(data) + 1, LANE)
         stop = np.minimum(at + LANE, len(data) + 1)
-        ends = []
+        eights, ends = words.eights(data), []
         while len(at):
-            step = self.shift[self.block(np.stack([data[at - 3], data[at - 2], data[at - 1]]))]
+            step = self.shift[self.places(eights, at - self.width)]
             ends.append(at[step == 0])
-            at = at + np.maximum(step, 1)
+            at = at + np.maximum(step, 1).astype(np.int64)
             going = at < stop
             at, stop = at[going], stop[going]
         ends = np.concatenate([np.empty(0, np.int64), *ends])

@@ -62,10 +62,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def eights(data: np.ndarray) -> np.ndarray:
+    """For each position, the end too, the eight bytes from there on as one number, lowest first; zeros follow the data."""
+    return np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+
+
 def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word's bytes, read eight at a time."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    numbers = eights(data)
     left = ends - starts
     out = mix(left.astype(np.uint64))
     for i in np.flatnonzero(left > _LONG):
@@ -73,7 +77,7 @@ def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     which = np.flatnonzero(left <= _LONG)
     at, left = starts[which], left[which]
     while len(which):
-        out[which] = mix(out[which] ^ (eights[at] & _FIRST[np.minimum(left, 8)]))
+        out[which] = mix(out[which] ^ (numbers[at] & _FIRST[np.minimum(left, 8)]))
         more = left > 8
         which, at, left = which[more], at[more] + 8, left[more] - 8
     return out
