@@ -23,6 +23,11 @@ CASES = {
     "&lt;b&gt; &amp;amp; &copy &eacute;&nbsp;x": "<b> &amp; © é\xa0x",
     "a </b></div> b </p> c": "a b\n\nc",
     '<a href="x>y">link</a> 1 < 2 <3': "link 1 < 2 <3",
+    "<p class=it's>one</p><p>it's two": "one\n\nit's two",
+    '<a href="x"">link</a> and "more"': 'link and "more"',
+    "<a href=?q='x>link</a> it's": "link it's",
+    """<a title = 'x>"y' "z>link</a>""": "link",
+    '<a href="x>lost': "",
     "<p>cut <b off": "cut",
     "<td>no table<tr>!": "no table!",
     "<dl><dt>t<dd>d<dt>u</dl>": "t\nd\nu",

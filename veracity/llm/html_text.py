@@ -17,9 +17,11 @@ from veracity.llm import words
 #: Bytes of pages that are laid out at a time.
 PART_BYTES = 1 << 21
 
+#: A name and perhaps a value. Only right after the equals sign does a quote open a quoted value; elsewhere it is an ordinary character.
+ATTRIBUTE = r"""[^ \t\n\f\r/>][^ \t\n\f\r/>=]*+(?:[ \t\n\f\r]*+=[ \t\n\f\r]*+(?:"[^"]*+"?+|'[^']*+'?+|[^ \t\n\f\r>]*+))?+"""
 #: A comment, a declaration, or a tag with its attributes; what is not closed runs to the end.
 MARKUP = re.compile(
-    r"""<!--(?:.*?)(?:--!?>|\Z)|<[!?][^>]*+(?:>|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>"']|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)""", re.S
+    rf"""<!--(?:.*?)(?:--!?>|\Z)|<[!?][^>]*+(?:>|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[ \t\n\f\r/]++|{ATTRIBUTE})*+)(?:>|\Z)""", re.S
 )
 HIDING = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|\sstyle\s*=\s*["']?[^"'>]*?(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
 SPACES = re.compile(r"[ \t\n\f\r]+")
