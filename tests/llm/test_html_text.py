@@ -20,6 +20,11 @@ CASES = {
     "<table><caption>C</caption><tbody><tr><td>1<tbody><tr><td>2</table>": "C\n1\n2",
     "<pre>a\n  b  </pre>c": "a\n  b\n\nc",
     '<p hidden>no</p><div style="color:red; display : none">no<p>no</div><i data-hidden="1">yes</i>': "yes",
+    '<a title="a hidden gem">text</a> <div class="menu hidden lg:block">menu</div>': "text\nmenu",
+    """<p title="write style='display:none' here">a</p><p data-x=' style=display:none'>b""": "a\n\nb",
+    '<p style="backface-visibility: hidden">a<p style="color:red;VISIBILITY:hidden">no<p STYLE=display:none>no': "a",
+    "<p class=x hidden=''>no<p/hidden>no<p Hidden = until-found>no<p id=hidden>a": "a",
+    '<table><tr><td title="colspan=2">a<td>b<tr><td>long<td>c</table>': "a     b\nlong  c",
     "&lt;b&gt; &amp;amp; &copy &eacute;&nbsp;x": "<b> &amp; © é\xa0x",
     "a </b></div> b </p> c": "a b\n\nc",
     '<a href="x>y">link</a> 1 < 2 <3': "link 1 < 2 <3",

@@ -19,11 +19,15 @@ PART_BYTES = 1 << 21
 
 #: A name and perhaps a value. Only right after the equals sign does a quote open a quoted value; elsewhere it is an ordinary character.
 ATTRIBUTE = r"""[^ \t\n\f\r/>][^ \t\n\f\r/>=]*+(?:[ \t\n\f\r]*+=[ \t\n\f\r]*+(?:"[^"]*+"?+|'[^']*+'?+|[^ \t\n\f\r>]*+))?+"""
+ATTRIBUTES = re.compile(ATTRIBUTE)
+#: Tags without these words need no look at their attributes.
+TELLING = re.compile("hidden|style|colspan", re.I)
 #: A comment, a declaration, or a tag with its attributes; what is not closed runs to the end.
 MARKUP = re.compile(
     rf"""<!--(?:.*?)(?:--!?>|\Z)|<[!?][^>]*+(?:>|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[ \t\n\f\r/]++|{ATTRIBUTE})*+)(?:>|\Z)""", re.S
 )
-HIDING = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|\sstyle\s*=\s*["']?[^"'>]*?(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+#: Declarations that hide an element, but not properties whose names only end alike, such as backface-visibility.
+HIDING = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 SPACES = re.compile(r"[ \t\n\f\r]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -72,6 +76,17 @@ class Block:
 BREAK = object()
 
 
+def attributes(rest: str) -> dict[str, str]:
+    """The values by name in lower case; of repeated names the first counts."""
+    found: dict[str, str] = {}
+    for attribute in ATTRIBUTES.findall(rest) if TELLING.search(rest) else ():
+        # an equals sign at the very beginning belongs to the name
+        name, _, value = attribute[1:].partition("=")
+        value = value.strip(" \t\n\f\r")
+        found.setdefault((attribute[0] + name).rstrip(" \t\n\f\r").lower(), html.unescape(value.strip(value[0]) if value[:1] in ("'", '"') else value))
+    return found
+
+
 def tree(page: str) -> list[Node]:
     """All elements, parents before children; text is a string, and a list of lines where spaces count."""
     root = Node("html")
@@ -137,9 +152,9 @@ def tree(page: str) -> list[Node]:
         if name == "br":
             open_nodes[-1].inside.append(BREAK)
             continue
-        rest = found["rest"]
-        span = re.search(r"\bcolspan\s*=\s*[\"']?(\d{1,3})", rest, re.I) if name in ("td", "th") else None
-        node = Node(name, name in UNSEEN or bool(rest and HIDING.search(rest)), max(1, int(span[1])) if span else 1)
+        has = attributes(found["rest"])
+        span = re.match(r"\s*(\d{1,3})", has.get("colspan", "")) if name in ("td", "th") else None
+        node = Node(name, name in UNSEEN or "hidden" in has or bool(HIDING.search(has.get("style", ""))), max(1, int(span[1])) if span else 1)
         if name in ("td", "th") and open_nodes[-1].name in ("table", "thead", "tbody", "tfoot"):
             add(Node("tr"), into=True)
         add(node, into=name not in VOID)
