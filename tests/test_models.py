@@ -159,6 +159,23 @@ def test_newton_reaches_the_optimum_on_badly_scaled_features(spark):
     assert np.abs(gradient / np.append(np.abs(x).sum(axis=0), 300)).max() < 1e-6
 
 
+def test_sums_of_many_partitions_are_never_held_together(spark, capsys):
+    from veracity.operators.linear import _sums, log_loss, sum_slices
+
+    x = np.random.default_rng(4).normal(size=(200, 5))
+    rows = spark.createDataFrame([(a.tolist(), float(a[0] > 0), 2.0) for a in x], "x array<double>, y double, weight double").repartition(40)
+    w = np.arange(6) / 10
+    value, slope, curve = _sums(rows, log_loss, w)
+    x1 = np.column_stack([x, np.ones(200)])
+    losses, first, second = log_loss(x1 @ w, (x[:, 0] > 0).astype(float))
+    np.testing.assert_allclose(value, 2 * losses.sum(), rtol=1e-12)
+    np.testing.assert_allclose(slope, 2 * x1.T @ first, rtol=1e-9)
+    np.testing.assert_allclose(curve, 2 * x1.T @ (x1 * second[:, None]), rtol=1e-9, atol=1e-12)
+    sum_slices(rows, log_loss, w).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "FlatMapGroups" not in plan  # a grouped Python function would get all parts at once
+
+
 def test_a_damaged_model_is_not_reported_as_missing(spark, rows, tmp_path):
     path = m.save_model(SMALL["logistic_regression"](rows, out="probability_real", name="x"), str(tmp_path), "x")
     (tmp_path / path.removeprefix(f"{tmp_path}/") / "metadata").rename(tmp_path / "elsewhere")
