@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from veracity.llm import repeated_lines
 from veracity.llm.repeated_lines import drop_similar_lines
 
@@ -8,14 +10,14 @@ def tokens(line):
     return frozenset("".join(c.lower() if c.isascii() else c for c in line).split())
 
 
-def expected(rows):
+def expected(rows, threshold):
     """Rows are (id, text) with unique ids."""
     seen, out = [], {}
     for number, text in sorted(rows, key=lambda r: r[0]):
         left, removed = [], 0
         for line in (text or "").split("\n"):
             t = tokens(line)
-            if t and any(len(t & s) >= 0.8 * len(t | s) for s in seen):
+            if t and any(len(t & s) >= threshold * len(t | s) for s in seen):
                 removed += 1
             else:
                 left.append(line)
@@ -47,22 +49,38 @@ def corpus():
     return rows + [(500, None), (501, ""), (502, "\n\n"), (503, "x" * 5000), (504, "\n" + rows[0][1] + "\r\n"), (505, "new words here\n\nnew words here")]
 
 
-def check(spark):
-    rows = corpus()
+def check(spark, rows, threshold=0.8):
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, place string")
-    got = {r.doc_id: (r.n_removed, r.text) for r in drop_similar_lines(docs).collect()}
-    want = expected(rows)
+    got = {r.doc_id: (r.n_removed, r.text) for r in drop_similar_lines(docs, threshold).collect()}
+    want = expected(rows, threshold)
     assert {k for k in want if got[k] != want[k]} == set()
     assert len(got) == len(want)
 
 
 def test_equals_comparing_all_lines(spark):
-    check(spark)
+    check(spark, corpus())
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.6, 8 / 11, 0.73])
+def test_other_thresholds(spark, threshold):
+    rng = random.Random(5)
+    lines = []
+    for i in range(400):
+        line = [f"{i}w{j}" for j in range(11)]
+        lines += [" ".join(line), " ".join(rng.sample(line, 8))]
+    check(spark, corpus() + [(1000 + i, line) for i, line in enumerate(lines)], threshold)
+
+
+def test_impossible_thresholds(spark):
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    for threshold in (0, 1.01, float("nan")):
+        with pytest.raises(ValueError):
+            drop_similar_lines(docs, threshold)
 
 
 def test_common_entries_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(repeated_lines, "BLOCK", 3)
-    check(spark)
+    check(spark, corpus())
 
 
 def test_repeated_rows_and_other_ids(spark):

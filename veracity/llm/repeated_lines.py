@@ -20,6 +20,8 @@ COUNTERS, RANK_BITS, TOKEN_BITS = 1 << 18, 5, 44
 SURE_RUNS = 8
 #: Distinct words from which on a line is indexed by runs of three, which share less by chance, and not of two.
 LONG = 8
+#: Up to this similarity lines can share no run (8 words are 8 of 11 without three neighbours in common), so single words are the index entries.
+RUNS_OVER = 8 / 11 + 1e-9
 #: Lines of a very common entry are compared in blocks of this many.
 BLOCK = 2048
 
@@ -89,7 +91,8 @@ class Lines:
         Their number is such that a similar line has SURE_RUNS of them in its own entries too, or all that it must share if that is less.
         """
         found = []
-        for run, size in ((2, threshold * self.size[which] < LONG), (3, self.size[which] >= LONG)):
+        size = self.size[which]
+        for run, size in ((2, threshold * size < LONG), (3, size >= LONG)) if threshold > RUNS_OVER else ((1, size > 0),):
             some = which[size]
             shared = shared_runs(self.size[some], threshold, run)
             n = np.maximum(self.size[some] - run + 1 - shared + np.minimum(shared, SURE_RUNS), 0)
@@ -141,11 +144,13 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, id: str = "doc_i
     lines too. Words lie between white space, with A-Z in lower case. Each distinct set is looked at once. Its tokens are put in order of
     rarity, and the first runs of neighbours in this order are its index entries: similar sets have some in common. Only lines with
     enough entries that occur twice are compared, word by word, if their lengths and the positions of the entry allow the similarity.
-    ``threshold`` must be over 0.7, as less similar sets may share no entry.
+    ``threshold`` is over 0 and at most 1. Up to 8/11, entries are single tokens, which more lines have in common, so more are compared.
 
     Returns ``id``, ``n_lines`` (with words), ``n_removed`` and ``text`` (the lines left; those without words stay), one row for each row
     of ``docs``. Null texts stay null. Of repeated rows, one keeps its lines. Other columns are not read.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError(f"threshold must be over 0 and at most 1, not {threshold}")
     order = order or id
     whole = docs.schema[order].dataType.typeName() in ("long", "integer", "short", "byte")
     place = F.coalesce(F.col(order).cast("long"), F.lit(-(2**63))) if whole else F.xxhash64(F.col(order))
@@ -227,7 +232,7 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, id: str = "doc_i
         # a similar line shares enough entries: those of a class of two lines, and others that more lines have
         others = np.bincount(line * 4 + run, counts > 2, 4 * len(lines.size))
         needed = np.zeros((len(lines.size), 4))
-        for length in (2, 3):
+        for length in (1, 2, 3):
             needed[:, length] = np.minimum(shared_runs(np.ceil(threshold * lines.size - 1e-9), threshold, length), SURE_RUNS)
         here = line[first] * 4 + run[first]
         first = first[np.where(counts[first] > 2, 0, alike) + others[here] >= needed.ravel()[here]]
