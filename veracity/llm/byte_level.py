@@ -7,7 +7,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain, compress
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -69,7 +69,7 @@ class ByteCoder:
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+        self.ranks, self.single = ranks, [ranks[bytes([b])] for b in range(256)]
         tokens = list(ranks)
         ends = np.cumsum([len(t) for t in tokens])
         data, starts = np.frombuffer(b"".join(tokens), np.uint8), ends - [len(t) for t in tokens]
@@ -82,7 +82,7 @@ class ByteCoder:
         self.tokens = np.full(max(ranks.values()) + 1, b"", object)
         for token, rank in ranks.items():
             self.tokens[rank] = token
-        self.remembered: dict[str, bytes] = {}
+        self.forget()
 
     def whole(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The id of each word that is one token, and -1 for all others."""
@@ -104,22 +104,25 @@ class ByteCoder:
         rank_of, n = self.ranks.get, len(word)
         if (whole := rank_of(word)) is not None:
             return [whole]
-        end, before = list(range(1, n + 1)), list(range(-1, n - 1))  # of the part that starts at a place
+        end, before, token = list(range(1, n + 1)), list(range(-1, n - 1)), list(map(self.single.__getitem__, word))  # of the part that starts at a place
         pair = [rank_of(word[i : i + 2]) for i in range(n - 1)] + [None]  # what a part forms with the next one
         heap = [rank << 32 | i for i, rank in enumerate(pair) if rank is not None]
         heapify(heap)
         while heap:
             top = heappop(heap)
             i = top & 0xFFFFFFFF
-            if pair[i] != top >> 32:
+            rank = top >> 32
+            if pair[i] != rank:
                 continue  # one of the two has been joined meanwhile
+            token[i] = rank
             middle = end[i]
             last = end[i] = end[middle]
             pair[i] = pair[middle] = None
             if last < n:
                 before[last] = i
-                pair[i] = rank = rank_of(word[i : end[last]])
+                rank = rank_of(word[i : end[last]])
                 if rank is not None:
+                    pair[i] = rank
                     heappush(heap, rank << 32 | i)
             if i:
                 left = before[i]
@@ -128,7 +131,7 @@ class ByteCoder:
                     heappush(heap, rank << 32 | left)
         out, i = [], 0
         while i < n:
-            out.append(self.ranks[word[i : end[i]]])
+            out.append(token[i])
             i = end[i]
         return out
 
@@ -141,23 +144,31 @@ class ByteCoder:
         letters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
         cuts = letters[np.cumsum(np.fromiter(chain([0], map(len, each)), np.int64, len(each) + 1))]
         ids = self.whole(data, cuts[:-1], cuts[1:])
-        others = [*compress(each, ids < 0)]
-        index = {w: i for i, w in enumerate(dict.fromkeys(others))}
+        others = [*compress(each, (ids < 0).tolist())]
         if len(self.remembered) > REMEMBERED:
-            self.remembered.clear()
-        for word in index.keys() - self.remembered.keys():
-            self.remembered[word] = array("i", self.merge(word.encode())).tobytes()
-        parts = [self.remembered[w] for w in index]
-        size = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        merged, start = np.frombuffer(b"".join(parts), np.int32), np.cumsum(size) - size
-        which = np.fromiter(map(index.__getitem__, others), np.int64, len(others))
+            self.forget()
+        which = np.fromiter(map(self.remembered.get, others, repeat(-1)), np.int64, len(others))
+        new = np.flatnonzero(which < 0)
+        unknown = [others[i] for i in new.tolist()]
+        for word in dict.fromkeys(unknown):
+            self.remembered[word] = len(self.remembered)
+            self.merged.extend(self.merge(word.encode()))
+            self.bounds.append(len(self.merged))
+        which[new] = np.fromiter(map(self.remembered.__getitem__, unknown), np.int64, len(new))
+        merged, bounds = np.array(self.merged, np.int32), np.array(self.bounds, np.int64)
+        size = np.diff(bounds)[which]
         n = np.ones(len(each), np.int64)
-        n[ids < 0] = size[which]
+        n[ids < 0] = size
         out = np.repeat(ids, n)
-        out[out < 0] = merged[np.repeat(start[which] - np.cumsum(size[which]) + size[which], size[which]) + np.arange(size[which].sum())]
+        out[out < 0] = merged[np.repeat(bounds[which] - np.cumsum(size) + size, size) + np.arange(size.sum())]
         ends = np.concatenate([[0], np.cumsum(n)])[np.cumsum([0, *map(len, split)])]
         return pa.ListArray.from_arrays(ends.astype(np.int32), out)
 
+    def forget(self) -> None:
+        """Start with no merged words; the ids of word number i lie between the bounds i and i + 1."""
+        self.remembered: dict[str, int] = {}
+        self.merged, self.bounds = array("i"), array("q", [0])
+
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(self.tokens[ids].tolist())
 
