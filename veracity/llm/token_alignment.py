@@ -20,8 +20,8 @@ from veracity.llm.byte_level import SPLIT
 from veracity.llm.byte_pair import byte_characters
 from veracity.session import run_dir
 
-#: Bytes of text that are worked on at a time, and slices of the counts that are added up side by side.
-PART_BYTES, SLICES = 4 << 20, 16
+#: Bytes of text and tokens that are worked on at a time, and slices of the counts that are added up side by side.
+PART_BYTES, PART_TOKENS, SLICES = 4 << 20, 1 << 20, 16
 
 
 def byte_vocabulary(path: str) -> list[bytes]:
@@ -63,19 +63,32 @@ class Groups:
         one = [np.diff(last, prepend=-1) == 1 for last in self.last]
         return ~(one[0] & one[1] & (same[self.linked[0]] == self.linked[1]))
 
-    def texts(self) -> list[str]:
-        """For each text its groups, as ids: ``a1,a2|b1;a3|b2,b3``."""
+    def texts(self, names: list[np.ndarray]) -> list[str]:
+        """For each text its groups, as ids: ``a1,a2|b1;a3|b2,b3``. See ``id_names``."""
         n = [np.diff(last, prepend=-1) for last in self.last]
         before = [np.cumsum(x) - x for x in n]
         out = np.empty(len(self.ids[0]) + len(self.ids[1]), object)
-        for ids, last, shift, end in zip(self.ids, self.last, (before[1], before[0] + n[0]), "|;"):
-            after = np.full(len(ids), ",", object)
-            after[last] = end
-            out[np.arange(len(ids)) + np.repeat(shift, np.diff(last, prepend=-1))] = ids.astype(str).astype(object) + after
+        for ids, last, size, shift, name in zip(self.ids, self.last, n, (before[1], before[0] + n[0]), names):
+            ends = np.zeros(len(ids), np.int64)
+            ends[last] = 1
+            out[np.arange(len(ids)) + np.repeat(shift, size)] = name[ends, ids]
         begin = np.append(before[0] + before[1], len(out))[self.bounds]
         return ["".join(out[i:j].tolist())[:-1] for i, j in zip(begin[:-1], begin[1:])]
 
 
+def id_names(size: int, end: str) -> np.ndarray:
+    """Each id as text, followed by a comma, and followed by ``end`` for the last of its kind in a group."""
+    return np.array([[f"{i}{after}" for i in range(size)] for after in (",", end)], object)
+
+
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in runs of about PART_TOKENS tokens, or of one text that has more."""
+    for batch in batches:
+        cuts = np.flatnonzero(np.diff(batch["a"].offsets.to_numpy()[1:] // PART_TOKENS)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
+            yield batch.slice(start, end - start)
+
+
 def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group the tokens of two tokenizers by the bytes that they cover, and count which tokens end together in the corpus.
 
@@ -105,28 +118,26 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id: str = "do
         ranks = {t: i for i, t in enumerate(tokens[0]) if t}  # ids follow the order of the merges
         coder = tiktoken.Encoding("bytes", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        names = [np.array(side, object) for side in tokens]
         for batch in batches:
             for start, end in words.parts(batch["text"], PART_BYTES):
                 texts = [t or "" for t in batch["text"].slice(start, end - start).to_pylist()]
                 sides = [coder.encode_ordinary(" " + t) for t in texts], pieces.encode(texts, num_threads=1)
                 for i, t in enumerate(texts):
-                    whole = b" " + t.encode()
-                    if not t or any(b"".join(name[side[i]].tolist()) != whole for name, side in zip(names, sides)):
+                    if not t or any(b"".join(map(names.__getitem__, side[i])) != b" " + t.encode() for names, side in zip(tokens, sides)):
                         sides[0][i] = sides[1][i] = []
                 yield pa.record_batch({"id": batch["id"].slice(start, end - start)} | {n: pa.array(s, pa.list_(pa.int32())) for n, s in zip("ab", sides)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pairs of irregular groups, and at the end the counts of all others, in slices."""
         regular, schema = np.zeros(len(same)), pa.schema({"pair": pa.int64(), "n": pa.int64(), "slice": pa.int32(), "counts": pa.list_(pa.float64())})
-        for batch in batches:
+        for batch in parts(batches):
             groups = Groups(batch, sizes)
             odd = groups.irregular(same)
             regular += np.bincount(groups.linked[0][~odd], minlength=len(same))
             pair, n = np.unique(groups.linked[0][odd].astype(np.int64) << 32 | groups.linked[1][odd], return_counts=True)
             yield pa.record_batch([pair, n, pa.nulls(len(n), pa.int32()), pa.nulls(len(n), schema.field("counts").type)], schema=schema)
-        parts = np.array_split(regular, SLICES)
-        yield pa.record_batch([pa.nulls(SLICES, pa.int64()), pa.nulls(SLICES, pa.int64()), pa.array(range(SLICES), pa.int32()), pa.array(parts, schema.field("counts").type)], schema=schema)
+        slices = np.array_split(regular, SLICES)
+        yield pa.record_batch([pa.nulls(SLICES, pa.int64()), pa.nulls(SLICES, pa.int64()), pa.array(range(SLICES), pa.int32()), pa.array(slices, schema.field("counts").type)], schema=schema)
 
     folder = run_dir(spark, "alignment")
     docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(encode, f"id {kind}, a array<int>, b array<int>").write.option("compression", "zstd").parquet(folder)
@@ -144,7 +155,8 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id: str = "do
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         regular, pair, n, best = tables.value
-        for batch in batches:
+        names = [id_names(len(side), end) for side, end in zip(sizes, "|;")]
+        for batch in parts(batches):
             groups = Groups(batch, sizes)
             odd = groups.irregular(same)
             counts = regular[groups.linked[0]]
@@ -152,7 +164,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id: str = "do
             within = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[groups.bounds])
             size = [pa.array(np.diff(batch[side].offsets.to_numpy()), pa.int64()) for side in "ab"]
             links = pa.array(np.diff(groups.bounds), pa.int64())
-            columns = [*size, links, links, within(counts == best[groups.linked[1]]), within(counts), pa.array(groups.texts(), pa.string())]
+            columns = [*size, links, links, within(counts == best[groups.linked[1]]), within(counts), pa.array(groups.texts(names), pa.string())]
             yield pa.record_batch({"id": batch["id"]} | dict(zip(("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"), columns)))
 
     numbers = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long"
