@@ -23,6 +23,9 @@ from veracity.session import run_dir
 #: Bytes of text and tokens that are worked on at a time, and slices of the counts that are added up side by side.
 PART_BYTES, PART_TOKENS, SLICES = 4 << 20, 1 << 20, 16
 
+#: How ids are stored between the steps; larger vocabularies are refused.
+ID_TYPE = np.dtype("<u2")
+
 
 def byte_vocabulary(path: str) -> list[bytes]:
     """The bytes of each id of a byte-level vocabulary in JSON form; special tokens have none, as texts can't hold them."""
@@ -47,7 +50,9 @@ class Groups:
     """The shortest groups of tokens of both kinds that cover the same bytes, over some texts at once."""
 
     def __init__(self, table: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray]):
-        self.ids = [table[side].values.to_numpy()[table[side].offsets[0].as_py() : table[side].offsets[-1].as_py()] for side in "ab"]
+        flat = [words.utf8(table[side]) for side in "ab"]
+        self.ids = [data.view(ID_TYPE) for data, _ in flat]
+        self.sizes = [np.diff(bounds) // ID_TYPE.itemsize for _, bounds in flat]  # tokens of each text
         # both sides of a text have as many bytes, so places can be counted through all texts
         ends = [np.cumsum(size[ids]) for size, ids in zip(sizes, self.ids)]
         cut = np.zeros((2, (int(ends[0][-1]) if len(ends[0]) else 0) + 1), bool)
@@ -55,8 +60,7 @@ class Groups:
         both = cut[0] & cut[1]
         self.last = [np.flatnonzero(both[e]) for e in ends]  # the last token of each group
         self.linked = [ids[last] for ids, last in zip(self.ids, self.last)]
-        bounds = table["a"].offsets.to_numpy()
-        self.bounds = np.searchsorted(self.last[0], bounds - bounds[0])  # of the texts among the groups
+        self.bounds = np.searchsorted(self.last[0], np.cumsum([0, *self.sizes[0]]))  # of the texts among the groups
 
     def irregular(self, same: np.ndarray) -> np.ndarray:
         """Whether a group is anything else than two tokens that the identity map holds."""
@@ -84,8 +88,7 @@ def id_names(size: int, end: str) -> np.ndarray:
 def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows in runs of about PART_TOKENS tokens, or of one text that has more."""
     for batch in batches:
-        cuts = np.flatnonzero(np.diff(batch["a"].offsets.to_numpy()[1:] // PART_TOKENS)) + 1
-        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
+        for start, end in words.parts(batch["a"], PART_TOKENS * ID_TYPE.itemsize):
             yield batch.slice(start, end - start)
 
 
@@ -109,6 +112,8 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id: str = "do
     with open(piece_file, "rb") as file:
         model = file.read()
     tokens = byte_vocabulary(byte_file), piece_vocabulary(model)
+    if max(map(len, tokens)) > np.iinfo(ID_TYPE).max + 1:
+        raise ValueError("vocabularies of over 65,536 ids can't be aligned")
     sizes = tuple(np.array([len(t) for t in side], np.int64) for side in tokens)
     id_of = {t: i for i, t in reversed([*enumerate(tokens[1])]) if t}
     same = np.array([id_of.get(t, -1) for t in tokens[0]], np.int64)
@@ -125,7 +130,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id: str = "do
                 for i, t in enumerate(texts):
                     if not t or any(b"".join(map(names.__getitem__, side[i])) != b" " + t.encode() for names, side in zip(tokens, sides)):
                         sides[0][i] = sides[1][i] = []
-                yield pa.record_batch({"id": batch["id"].slice(start, end - start)} | {n: pa.array(s, pa.list_(pa.int32())) for n, s in zip("ab", sides)})
+                yield pa.record_batch({"id": batch["id"].slice(start, end - start)} | {n: pa.array([np.array(ids, ID_TYPE).tobytes() for ids in side], pa.binary()) for n, side in zip("ab", sides)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pairs of irregular groups, and at the end the counts of all others, in slices."""
@@ -140,7 +145,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id: str = "do
         yield pa.record_batch([pa.nulls(SLICES, pa.int64()), pa.nulls(SLICES, pa.int64()), pa.array(range(SLICES), pa.int32()), pa.array(slices, schema.field("counts").type)], schema=schema)
 
     folder = run_dir(spark, "alignment")
-    docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(encode, f"id {kind}, a array<int>, b array<int>").write.option("compression", "zstd").parquet(folder)
+    docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(encode, f"id {kind}, a binary, b binary").write.option("compression", "zstd").parquet(folder)
     encoded = spark.read.parquet(folder)
     counted = encoded.select("a", "b").mapInArrow(count, "pair long, n long, slice int, counts array<double>").checkpoint()
     sums = counted.where("slice is not null").groupBy("slice").agg(vector_to_array(Summarizer.sum(array_to_vector("counts"))).alias("counts"))
@@ -162,9 +167,8 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id: str = "do
             counts = regular[groups.linked[0]]
             counts[odd] = n[np.searchsorted(pair, groups.linked[0][odd].astype(np.int64) << 32 | groups.linked[1][odd])]
             within = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[groups.bounds])
-            size = [pa.array(np.diff(batch[side].offsets.to_numpy()), pa.int64()) for side in "ab"]
             links = pa.array(np.diff(groups.bounds), pa.int64())
-            columns = [*size, links, links, within(counts == best[groups.linked[1]]), within(counts), pa.array(groups.texts(names), pa.string())]
+            columns = [*groups.sizes, links, links, within(counts == best[groups.linked[1]]), within(counts), pa.array(groups.texts(names), pa.string())]
             yield pa.record_batch({"id": batch["id"]} | dict(zip(("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"), columns)))
 
     numbers = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long"
