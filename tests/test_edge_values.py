@@ -42,7 +42,7 @@ def test_svd_is_exact_with_more_rows_than_the_sketch(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(1200, 60)) * np.linspace(1, 3, 60)
     rows = spark.createDataFrame([(Vectors.dense(r),) for r in x], ["x"])
-    v, s = truncated_svd(rows, "x", 60, 10, oversample=15)
+    v, s = truncated_svd(rows, "x", 60, 10)
     _, true_s, true_v = np.linalg.svd(x, full_matrices=False)
     assert np.allclose(s, true_s[:10], rtol=1e-9)
     assert np.allclose(np.abs((v * true_v[:10].T).sum(axis=0)), 1, atol=1e-12)

@@ -3,10 +3,9 @@
 - handcrafted: 25 exact surface counts and ratios plus Flesch readability, as one native projection;
 - vocabulary: the most frequent unigrams and bigrams, counted with map-side partial aggregation;
 - TF-IDF: standard MLlib stages (term counts, smoothed IDF weights, L2 normalisation);
-- SVD: an uncentred truncated SVD of the training TF-IDF matrix by randomised subspace
-  iteration: a few distributed passes multiply a vocabulary x sketch basis by X^T X, and only
-  that bounded basis (never the rows) reaches the driver. Projection multiplies each sparse
-  TF-IDF row by the broadcast components;
+- SVD: an uncentred truncated SVD of the training TF-IDF matrix X: one distributed pass adds up
+  X^T X, and only that matrix (vocabulary x vocabulary, never the rows) reaches the driver.
+  Projection multiplies each sparse TF-IDF row by the components;
 - embeddings: a sentence encoder loaded once per Python worker and applied in batches;
 - assembly and scaling: VectorAssembler, standardisation and PCA.
 """
@@ -14,12 +13,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,85 +130,71 @@ def _sparse_entries(item, width: int) -> tuple[np.ndarray, np.ndarray]:
     return idx, vals[idx]
 
 
+#: Rows of the width x width matrix that are added up together, and texts whose products one task adds up.
 GRAM_BLOCK_ROWS = 64
+GRAM_TEXTS = 1 << 16
 
 
-def _partial_gram_times(z: np.ndarray):
-    width, sketch = z.shape
-
-    def run(batches):
-        acc = np.zeros((width, sketch))
-        for b in batches:
-            for item in vector_items(b["v"]):
-                if item is None:
-                    continue
-                idx, vals = _sparse_entries(item, width)
-                if len(idx):
-                    acc[idx] += np.outer(vals, vals @ z[idx])
-        for start in range(0, width, GRAM_BLOCK_ROWS):
-            yield pd.DataFrame({"block": [start // GRAM_BLOCK_ROWS], "g": [acc[start : start + GRAM_BLOCK_ROWS].tobytes()]})
-
-    return run
+def gram(vectors: DataFrame, col: str, width: int, n: int) -> np.ndarray:
+    """X^T X of the ``n`` rows of a vector column, in one pass.
 
+    Each task adds up the products of its rows and sends the width x width result in blocks, which Spark adds
+    up one by one. A result is as large as the sparse rows of some ten thousand texts, so a task gets that many.
+    """
 
-def _sum_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
-    total = None
-    for g in pdf["g"]:
-        arr = np.frombuffer(g, dtype=np.float64)
-        total = arr.copy() if total is None else total + arr
-    return pd.DataFrame({"block": [int(pdf["block"].iloc[0])], "g": [total.tobytes()]})
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((width, width))
+        for batch in batches:
+            for item in vector_items(batch["v"]):
+                if item is not None:
+                    places, values = _sparse_entries(item, width)
+                    total[np.ix_(places, places)] += np.outer(values, values)
+        for start in range(0, width, GRAM_BLOCK_ROWS):
+            block = total[start : start + GRAM_BLOCK_ROWS, start:]  # the rest is the same mirrored
+            if block.any():
+                yield pd.DataFrame({"start": [start], "total": [block.ravel()]})
+
+    parts = vectors.select(F.col(col).alias("v")).repartition(math.ceil(n / GRAM_TEXTS) or 1).mapInPandas(add, "start int, total array<double>")
+    sums = parts.groupBy("start").agg(vector_to_array(Summarizer.sum(array_to_vector("total"))).alias("total"))
+    out = np.zeros((width, width))
+    for start, block in zip(*sums.toArrow().columns):
+        start = start.as_py()
+        block = block.values.to_numpy().reshape(-1, width - start)
+        out[start : start + len(block), start:] = block
+        out[start:, start : start + len(block)] = block.T
+    return out
 
 
-def gram_times(vectors: DataFrame, col: str, z: np.ndarray) -> np.ndarray:
-    """X^T (X z) for the rows of a vector column and a small dense matrix ``z`` (width x sketch).
+def top_eigenvectors(matrix: np.ndarray, k: int, oversample: int = 300, tries: int = 30, seed: int = 42) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` largest eigenvalues of a symmetric matrix without negative ones, descending, and their vectors.
 
-    Each partition accumulates its rows' contribution; partial results travel as row blocks of
-    the width x sketch result (bounded by the vocabulary size times the sketch width), and
-    each block is summed across partitions.
+    A random basis is multiplied by the matrix until the wanted vectors have converged (Halko, Martinsson and
+    Tropp 2011). If they are too close to each other for that, the whole matrix is decomposed.
     """
-    width, sketch = z.shape
-    parts = vectors.select(F.col(col).alias("v")).mapInPandas(_partial_gram_times(z), "block int, g binary")
-    summed = parts.groupBy("block").applyInPandas(_sum_blocks, "block int, g binary").collect()
-    out = np.zeros((width, sketch))
-    for r in summed:
-        start = r.block * GRAM_BLOCK_ROWS
-        block = np.frombuffer(r.g, dtype=np.float64).reshape(-1, sketch)
-        out[start : start + block.shape[0]] = block
-    return out
+    z, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(matrix), min(len(matrix), k + oversample))))
+    for _ in range(tries):
+        w = matrix @ z
+        values, vectors = np.linalg.eigh(z.T @ w)
+        values, vectors = values[::-1][:k], vectors[:, ::-1][:, :k]
+        if np.linalg.norm(w @ vectors - z @ vectors * values, axis=0).max(initial=0) <= 1e-12 * max(values[0], 1e-300):
+            return values, z @ vectors
+        z, _ = np.linalg.qr(w)
+    values, vectors = np.linalg.eigh(matrix)
+    return values[::-1][:k], vectors[:, ::-1][:, :k]
 
 
-def truncated_svd(
-    vectors: DataFrame, col: str, width: int, k: int, oversample: int = 300, max_iters: int = 200, seed: int = 42,
-    rel_tol: float = 1e-9,
-) -> tuple[np.ndarray, np.ndarray]:
+def truncated_svd(vectors: DataFrame, col: str, width: int, k: int, rel_tol: float = 1e-9) -> tuple[np.ndarray, np.ndarray]:
     """Right singular vectors (width x k') and singular values of the uncentred row matrix.
 
-    Randomised subspace iteration with a Rayleigh-Ritz step (Halko, Martinsson and Tropp 2011):
-    a width x l basis is multiplied by X^T X, one distributed pass at a time, until the wanted vectors v
-    satisfy X^T X v = lambda v to within 1e-11 of the largest lambda, whatever the number of rows. k' is k
+    They come from the matrix X^T X, which is as large as the vocabulary squared, however many rows there are. k' is k
     capped at the numerical rank. Each component's sign makes its largest-magnitude entry positive.
     """
     n = vectors.count()
-    sketch = max(1, min(width, n, k + oversample))
-    rng = np.random.default_rng(seed)
-    z, _ = np.linalg.qr(rng.standard_normal((width, sketch)))
-    for _ in range(max_iters):
-        w = gram_times(vectors, col, z)
-        c = z.T @ w
-        evals, evecs = np.linalg.eigh((c + c.T) / 2.0)
-        evals, evecs = evals[::-1], evecs[:, ::-1]
-        off = np.linalg.norm(w @ evecs[:, :k] - z @ evecs[:, :k] * evals[:k], axis=0)
-        if off.max(initial=0.0) <= 1e-11 * max(evals[0], 1e-300):
-            break
-        z, _ = np.linalg.qr(w)
-    top = max(float(evals[0]), 0.0) if len(evals) else 0.0
-    rank = int(np.sum(evals > rel_tol * top)) if top > 0 else 0
-    k = min(k, rank)
-    v = z @ evecs[:, :k]
-    pivot = np.argmax(np.abs(v), axis=0)
-    signs = np.sign(v[pivot, np.arange(k)])
-    signs[signs == 0] = 1.0
-    return v * signs, np.sqrt(np.maximum(evals[:k], 0.0))
+    values, v = top_eigenvectors(gram(vectors, col, width, n), min(k, width))
+    k = int(np.sum(values > rel_tol * max(values[0], 0))) if n else 0
+    values, v = values[:k], v[:, :k]
+    signs = np.sign(v[np.argmax(np.abs(v), axis=0), np.arange(k)])
+    return v * signs, np.sqrt(values)
 
 
 def fit_svd(train: DataFrame, col: str = "tfidf", k: int = SVD_COMPONENTS, out: str = "svd") -> SvdProjection:
