@@ -122,3 +122,10 @@ def test_landing_to_gold_equals_silver_of_the_parsed_files(spark, sf001):
     want = build_silver(arts.where("label = 0").select(*cols), arts.where("label = 1").select(*cols))
     assert sorted(map(tuple, gold.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert spark.table("gold.news_dataset").count() == gold.count()
+
+
+def test_tables_hold_the_newest_run_only(spark, sf001, data_root):
+    for job, table in ((jobs.landing_to_bronze, jobs.BRONZE_TABLE), (jobs.build_silver, jobs.SILVER_TABLE)):
+        job(spark, sf001)
+        newest = job(spark, str(data_root / "sf0.001"))
+        assert sorted(spark.table(table).collect(), key=str) == sorted(newest.collect(), key=str)

@@ -182,3 +182,32 @@ def test_a_damaged_model_is_not_reported_as_missing(spark, rows, tmp_path):
     with pytest.raises(Exception) as failure:
         m.load_model(spark, str(tmp_path), "x")
     assert not isinstance(failure.value, FileNotFoundError)
+
+
+def test_one_pass_for_several_fits_gives_the_weights_of_separate_fits(spark, rows):
+    from pyspark.sql import functions as F
+
+    from veracity.operators.linear import fit_linear, fit_linears, squared_hinge
+
+    folded = assign_folds(rows, 3).persist()
+    others = [F.when(F.col("fold") != f, 2.0).otherwise(0.0) for f in range(3)]
+    together = fit_linears(folded, "features", [F.col("label")] * 3, others, squared_hinge, 1.0)
+    for f, w in enumerate(together):
+        alone = fit_linear(folded.where(F.col("fold") != f), "features", F.col("label"), squared_hinge, 1.0, F.lit(2.0))
+        np.testing.assert_allclose(w, alone, rtol=1e-9, atol=1e-12)
+
+
+def test_models_share_a_feature_model_that_is_saved_as_binary(spark, tmp_path):
+    # made-up articles for the test
+    text = [f"{'shocking hoax' if i % 2 else 'official statement'} number {i} report." for i in range(30)]
+    train = spark.createDataFrame([(f"t{i}", t, i % 2) for i, t in enumerate(text)], "row_id string, content string, label int")
+    features = fit_feature_model(train)
+    data = features.transform(train).persist()
+    path = m.save_model(features, str(tmp_path), "features")
+    for name, cost in (("a", 0.1), ("b", 2.0)):
+        model = m.fit_logistic(data, C=cost)
+        m.save_model(model, str(tmp_path), name, path)
+        assert _scores(m.load_model(spark, str(tmp_path), name), train) == _scores(model, data)
+    written = [p for p in tmp_path.rglob("metadata/part-*")]
+    assert written and max(p.stat().st_size for p in written) < 10_000  # no matrix as text
+    assert len(list(tmp_path.glob("features/v-*"))) == 1

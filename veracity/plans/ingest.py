@@ -1,8 +1,8 @@
 """Batch ingestion jobs: landing zone to bronze, feeds to silver, silver to the gold catalog table.
 
-Every job writes under the cluster's shared folder (``spark.checkpoint.dir``): bronze and silver
-copies go to a fresh folder per run, and gold versions go under one warehouse folder whose
-catalog entry is repointed at each publish.
+Every job writes under the cluster's shared folder (``spark.checkpoint.dir``). Each run writes a fresh
+folder and then points the layer's catalog table (``bronze.landing_objects``, ``silver.articles``,
+``gold.news_dataset``) at it, so a table always holds the newest run only.
 """
 
 from __future__ import annotations
@@ -20,18 +20,24 @@ from veracity.sources.tables import LANDING_OBJECTS, read_feeds, read_table
 
 log = logging.getLogger("veracity")
 
-GOLD_TABLE = "gold.news_dataset"
+BRONZE_TABLE, SILVER_TABLE, GOLD_TABLE = "bronze.landing_objects", "silver.articles", "gold.news_dataset"
 
 
 def gold_root(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/veracity/warehouse/gold"
 
 
+def _replace(spark: SparkSession, name: str, path: str) -> None:
+    """Make the data in ``path`` the whole content of catalog table ``name``."""
+    sinks.register_table(spark, name, path, schema_location=f"{shared_root(spark)}/veracity/warehouse/{name.partition('.')[0]}")
+
+
 def copy_to_bronze(spark: SparkSession, landing: DataFrame) -> DataFrame:
-    """Write the current landing objects to a new bronze folder and read the copy back."""
+    """Replace the bronze table by a copy of the current landing objects and read it back."""
     path = run_dir(spark, "bronze")
     report = sinks.write_parquet_table(lz.bronze_copy(landing), path)
     log.info("bronze copy: %s", report)
+    _replace(spark, BRONZE_TABLE, path)
     return spark.read.parquet(path)
 
 
@@ -48,9 +54,11 @@ def read_landing_articles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_and_read_silver(spark: SparkSession, silver: DataFrame) -> DataFrame:
+    """Replace the silver table and read it back."""
     path = run_dir(spark, "silver")
     report = sinks.write_silver(silver, path)
     log.info("silver written: %s", report)
+    _replace(spark, SILVER_TABLE, path)
     return sinks.read_silver(spark, path)
 
 

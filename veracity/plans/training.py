@@ -7,7 +7,6 @@ under a models folder in the cluster's shared root, with a ``best_model`` alias.
 
 from __future__ import annotations
 
-import base64
 import hashlib
 import logging
 from functools import reduce
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from veracity.operators import features as feat
 from veracity.operators import models as m
 from veracity.operators.evaluate import roc_auc, split_metrics
-from veracity.operators.clean import SILVER_SQL
+from veracity.operators.clean import SILVER_SQL, dedup_counts
 from veracity.operators.split import split_summary as summarize_splits
 from veracity.operators.split import split_summary_sql, stratified_split_sql, training_rows_sql
 from veracity.operators.split import stratified_split as split_rows
@@ -57,9 +56,10 @@ def models_root(spark: SparkSession, root: str) -> str:
 
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Text and label of the training rows; logs how many articles there were before and after the dedup."""
     silver = articles(spark, root)
-    rows = dedup_training_rows(silver)
-    return rows.select("content", "label")
+    log.info("dedup: %s", dedup_counts(silver).first().asDict())
+    return dedup_training_rows(silver).select("content", "label")
 
 
 def split(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +98,7 @@ def readability_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 #: Fits that run side by side; each is a chain of small jobs, so one alone leaves most of a cluster idle.
-PARALLEL_FITS = 8
+PARALLEL_FITS = 12
 
 
 def _train(s: DataFrame) -> DataFrame:
@@ -130,8 +130,7 @@ def svd_features(spark: SparkSession, root: str) -> DataFrame:
 def sentence_encoder(spark: SparkSession, root: str) -> SentenceEmbedding:
     """The pretrained encoder whose two files are the rows of the table ``encoder_files``."""
     files = {r.file: bytes(r.content) for r in spark.read.parquet(table_path(root, "encoder_files")).collect()}
-    model, tokenizer = base64.b64encode(files["model.onnx"]).decode(), files["tokenizer.json"].decode()
-    return SentenceEmbedding(inputCol="content", outputCol="embedding", kind="onnx", model=model, tokenizer=tokenizer)
+    return SentenceEmbedding.from_files(files, inputCol="content", outputCol="embedding")
 
 
 def text_embeddings(spark: SparkSession, root: str) -> DataFrame:
@@ -202,15 +201,18 @@ def _evaluate(model: PipelineModel, data: DataFrame, name: str) -> DataFrame:
     return split_metrics(model.transform(data), name)
 
 
-def _save(spark: SparkSession, root: str, name: str, features: PipelineModel, model: PipelineModel) -> None:
-    """Save the way from text to probability as one version, so that a classifier never meets other features."""
-    m.save_model(PipelineModel(stages=[features, model]), models_root(spark, root), name)
+def _save(spark: SparkSession, root: str, features: PipelineModel, models: dict[str, PipelineModel]) -> None:
+    """Save the feature model once, and each classifier with its path, so that none ever meets other features."""
+    folder = models_root(spark, root)
+    path = m.save_model(features, folder, "features")
+    for name, model in models.items():
+        m.save_model(model, folder, name, path)
 
 
 def _train_one(spark: SparkSession, root: str, name: str, trainer) -> DataFrame:
     f, feature_model = featurised(spark, root)
     model = trainer(_train(f), out="probability_real", name=name)
-    _save(spark, root, name, feature_model, model)
+    _save(spark, root, feature_model, {name: model})
     metrics = _evaluate(model, f, name)
     if name == "gradient_boosting":
         val = metrics.where(F.col("split") == "validation").select("auc").first()
@@ -239,7 +241,7 @@ def out_of_fold_scores(spark: SparkSession, root: str) -> DataFrame:
 def train_stacking_ensemble(spark: SparkSession, root: str) -> DataFrame:
     f, feature_model = featurised(spark, root)
     model, _, _ = m.fit_stack(_train(f), m.BASE_TRAINERS, parallelism=PARALLEL_FITS)
-    _save(spark, root, "stacking_ensemble", feature_model, model)
+    _save(spark, root, feature_model, {"stacking_ensemble": model})
     m.set_best_model(spark, models_root(spark, root), "stacking_ensemble")
     return _evaluate(model, f, "stacking_ensemble")
 
@@ -316,18 +318,14 @@ def grid_search_logistic(spark: SparkSession, root: str, folds: int = 3, paralle
 def train_credibility_models(spark: SparkSession, root: str) -> DataFrame:
     """The whole training run: four fitted models, their scorecard, and saved models with the best alias."""
     silver = articles(spark, root)
-    from veracity.operators.clean import dedup_counts
-
-    counts = dedup_counts(silver).first()
-    log.info("dedup: %s", counts.asDict())
+    log.info("dedup: %s", dedup_counts(silver).first().asDict())
     f, feature_model = featurised(spark, root)
     log.info("splits: %s", [r.asDict() for r in summarize_splits(f).collect()])
     train = _train(f)
     stack, _, bases = m.fit_stack(train, m.BASE_TRAINERS, parallelism=PARALLEL_FITS)
-    results = []
-    for name, model in {**bases, "stacking_ensemble": stack}.items():
-        _save(spark, root, name, feature_model, model)
-        results.append(_evaluate(model, f, name))
+    fitted = {**bases, "stacking_ensemble": stack}
+    _save(spark, root, feature_model, fitted)
+    results = [_evaluate(model, f, name) for name, model in fitted.items()]
     m.set_best_model(spark, models_root(spark, root), "stacking_ensemble")
     return reduce(DataFrame.unionByName, results)
 
@@ -335,11 +333,20 @@ def train_credibility_models(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 
+def best_model(spark: SparkSession, root: str) -> PipelineModel:
+    """The saved best model for the tables under ``root``; the whole training run comes first if none was ever saved."""
+    try:
+        return m.load_best_model(spark, models_root(spark, root))
+    except FileNotFoundError:
+        train_credibility_models(spark, root)
+        return m.load_best_model(spark, models_root(spark, root))
+
+
 def score_texts(spark: SparkSession, root: str) -> DataFrame:
     from veracity.operators.scoring import score_requests
     from veracity.sources.tables import SCORE_REQUESTS, read_table
 
-    best = m.load_best_model(spark, models_root(spark, root))
+    best = best_model(spark, root)
     requests = read_table(spark, root, SCORE_REQUESTS)
     return score_requests(requests.select("request_id", "text").distinct(), best)
 
@@ -348,7 +355,7 @@ def score_request_stream(spark: SparkSession, root: str) -> DataFrame:
     from veracity.sources.tables import SCORE_REQUESTS
     from veracity.streaming.scoring import score_request_stream as stream
 
-    best = m.load_best_model(spark, models_root(spark, root))
+    best = best_model(spark, root)
     run = run_dir(spark, "score-stream")
     source = f"{root.rstrip('/')}/{{{SCORE_REQUESTS}.parquet}}"
     return stream(spark, source, f"{run}/scored", f"{run}/checkpoint", best)
