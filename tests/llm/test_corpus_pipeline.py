@@ -33,3 +33,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(kept[2]) - set(kept[3]) == {300}
     assert all(n > 0 for n in kept[4].values())
     assert {r.doc_id: r.n_tokens for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}.keys() == kept[4].keys()
+
+
+def test_common_phrases_in_test_items_do_not_condemn_documents(spark, tmp_path):
+    # made-up texts: the second test item is one common word
+    item = "one two three four five six seven eight nine ten eleven"
+    spark.createDataFrame([(1, item), (2, "the")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["the cat sat on the mat today", "he said " + item, "The the", "one two three four five six seven eight nine", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_leaks(spark, docs, str(tmp_path)).collect()) == [0, 3, 4, 5]
+    assert corpus_pipeline.drop_leaks(spark, docs.limit(0), str(tmp_path)).collect() == []

@@ -12,6 +12,7 @@ CASES = {
     "<p>a<b>b<br>c</p>d": "ab\nc\n\nd",
     "x<script>if (a < b) '</p>'</script>y<style>p{}</style>": "xy",
     "a<!-- <b>no</b> -->b<!-- open": "ab",
+    "a<!-->b<!--->c<!--x--!>d": "abcd",
     "<ul><li>a<li>b<ul><li>c</ul><li></ul>": "- a\n- b\n\n  - c",
     "<ol><li>a<p>b</p></li><li>c</ol>": "1. a\n\n   b\n2. c",
     "<table><tr><th>Name<th>N<tr><td>Al<td>10<tr><td colspan=2>all of them</table>": "Name  N\nAl    10\nall of them",

@@ -88,3 +88,9 @@ def test_repeated_rows_and_other_ids(spark):
     got = sorted((str(r.doc_id), r.n_removed, r.text) for r in drop_similar_lines(docs).collect())
     assert got == [("None", 0, "three four"), ("a", 0, "one two"), ("a", 1, ""), ("b", 0, None)]
     assert drop_similar_lines(docs.limit(0)).collect() == []
+
+
+def test_words_with_like_hashes_are_different_words(spark):
+    # two made-up words whose hashes begin with the same 39 bits
+    docs = spark.createDataFrame([(1, "dfmkxekl"), (2, "uhjpksuc"), (3, "DFMKXEKL")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_similar_lines(docs).collect()} == {1: "dfmkxekl", 2: "uhjpksuc", 3: ""}

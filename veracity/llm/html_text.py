@@ -22,9 +22,9 @@ ATTRIBUTE = r"""[^ \t\n\f\r/>][^ \t\n\f\r/>=]*+(?:[ \t\n\f\r]*+=[ \t\n\f\r]*+(?:
 ATTRIBUTES = re.compile(ATTRIBUTE)
 #: Tags without these words need no look at their attributes.
 TELLING = re.compile("hidden|style|colspan", re.I)
-#: A comment, a declaration, or a tag with its attributes; what is not closed runs to the end.
+#: A comment (an empty one may end in its own opening dashes), a declaration, or a tag with its attributes; what is not closed runs to the end.
 MARKUP = re.compile(
-    rf"""<!--(?:.*?)(?:--!?>|\Z)|<[!?][^>]*+(?:>|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[ \t\n\f\r/]++|{ATTRIBUTE})*+)(?:>|\Z)""", re.S
+    rf"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+(?:>|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[ \t\n\f\r/]++|{ATTRIBUTE})*+)(?:>|\Z)""", re.S
 )
 #: Declarations that hide an element, but not properties whose names only end alike, such as backface-visibility.
 HIDING = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)

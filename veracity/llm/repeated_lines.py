@@ -61,24 +61,29 @@ class Lines:
         self.line_doc = np.repeat(np.arange(len(table)), np.bincount(np.searchsorted(bounds[1:], breaks, "right"), minlength=len(table)) + 1) if len(table) else first
         lower = words.LOWER[data]
         starts, ends, _ = words.spans(lower, bounds, words.BETWEEN_SPACES)
-        hashed = words.hashes(lower, starts, ends)
-        hashed = (ranks[hashed % np.uint64(COUNTERS)] << np.uint64(TOKEN_BITS - RANK_BITS)) | hashed >> np.uint64(64 - TOKEN_BITS + RANK_BITS)
+        whole = words.hashes(lower, starts, ends)
+        hashed = (ranks[whole % np.uint64(COUNTERS)] << np.uint64(TOKEN_BITS - RANK_BITS)) | whole >> np.uint64(64 - TOKEN_BITS + RANK_BITS)
         at = np.searchsorted(starts, np.append(first, len(data)))
         self.full = np.flatnonzero(np.diff(at))
         self.first, self.last, self.data = first, last, data
-        token, line = [hashed[:0]], [np.empty(0, np.int64)]
+        token, line, names = [hashed[:0]], [np.empty(0, np.int64)], [hashed[:0]]
         step = 1 << (64 - TOKEN_BITS)
         for a in range(0, len(first), step):
             b = min(a + step, len(first))
             here = np.repeat(np.arange(b - a, dtype=np.uint64), np.diff(at[a : b + 1]))
-            both = np.sort((here << np.uint64(TOKEN_BITS)) | hashed[at[a] : at[b]])
-            both = both[np.diff(both, prepend=~both[:1]) != 0]
+            both, name = (here << np.uint64(TOKEN_BITS)) | hashed[at[a] : at[b]], whole[at[a] : at[b]]
+            order = np.argsort(both)
+            both, name = both[order], name[order]
+            first = np.diff(both, prepend=~both[:1]) != 0
+            both = both[first]
+            names.append(name[first])
             token.append(both & np.uint64((1 << TOKEN_BITS) - 1))
             line.append((both >> np.uint64(TOKEN_BITS)).astype(np.int64) + a)
         self.token, line = np.concatenate(token), np.concatenate(line)
         self.begin = np.flatnonzero(np.diff(line, prepend=-1))
         self.size = np.diff(self.begin, append=len(line))
-        self.sets = words.mix(np.add.reduceat(words.mix(self.token), self.begin)) if len(line) else self.token
+        # a set is named by its words' full hashes, as the shortened ones are alike for a few pairs of words
+        self.sets = words.mix(np.add.reduceat(words.mix(np.concatenate(names)), self.begin)) if len(line) else self.token
         # 64 bits, of which each token flips one
         self.sketch = np.bitwise_xor.reduceat(np.uint64(1) << (self.token & np.uint64(63)), self.begin) if len(line) else self.token
 
