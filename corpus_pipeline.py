@@ -47,9 +47,14 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a passage of a test item."""
+    """Drop documents with ten or more words in a row from test items, or with half of their words or more from them.
+
+    A short test item alone, which may be a common phrase, does not condemn a long document.
+    """
     found = find_benchmark_passages(_whole_rows(docs), spark.read.parquet(f"{root}/benchmark.parquet"), id="row")
-    return found.where(F.size("hit_spans") == 0).select("row.*")
+    hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda total, span: total + span[1])
+    leaked = F.exists("hit_spans", lambda span: span[1] >= 10) | ((hit > 0) & (2 * hit >= F.col("n_words")))
+    return found.where(~leaked).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
