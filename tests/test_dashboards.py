@@ -49,3 +49,34 @@ CASES = [
 def test_dashboard_matches_reference_sql(spark, data_root, name, sql, which):
     root = str(data_root / which)
     assert_frames_match(getattr(jobs, name)(spark, root), duck(sql, root))
+
+
+ROWS = [("Politics", "2016", 0), ("Politics", "2017", 1), ("World", "2017", 0), ("World", "2018", 1), (None, "2017", 1), ("World", None, 0)]
+FILTERS = [
+    ({"subject": "World"}, [2, 3, 5]),
+    ({"year": "2017"}, [1, 2, 4]),
+    ({"label": 0}, [0, 2, 5]),
+    ({"year_from": "2017", "year_to": "2018"}, [1, 2, 3, 4]),
+    ({"year_from": "2018"}, [3]),
+    ({"year_to": "2016"}, [0]),
+    ({"subject": "Politics", "year": 2017, "label": 1}, [1]),
+    ({"subject": "Sports"}, []),
+    ({}, [0, 1, 2, 3, 4, 5]),
+]
+
+
+@pytest.fixture(scope="module")
+def filterable(spark):
+    rows = [(i, s, y, y and f"{y}-0{i + 1}", label) for i, (s, y, label) in enumerate(ROWS)]
+    return spark.createDataFrame(rows, "i int, subject string, year string, year_month string, label int").persist()
+
+
+@pytest.mark.parametrize("filters, kept", FILTERS)
+def test_filters(filterable, filters, kept):
+    assert sorted(r.i for r in q.filter_articles(filterable, **filters).collect()) == kept
+
+
+def test_filtered_summary_counts_the_matching_rows(filterable):
+    got = {tuple(r) for r in q.filtered_summary(filterable, year="2017").collect()}
+    assert got == {("Politics", "2017-02", 1, 0, 1), ("World", "2017-03", 1, 1, 0), (None, "2017-05", 1, 0, 1)}
+    assert {tuple(r) for r in q.filtered_summary(filterable, subject="World", label=1).collect()} == {("World", "2018-04", 1, 0, 1)}

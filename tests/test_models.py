@@ -211,3 +211,38 @@ def test_models_share_a_feature_model_that_is_saved_as_binary(spark, tmp_path):
     written = [p for p in tmp_path.rglob("metadata/part-*")]
     assert written and max(p.stat().st_size for p in written) < 10_000  # no matrix as text
     assert len(list(tmp_path.glob("features/v-*"))) == 1
+
+
+def test_features_are_the_embedding_then_the_components_then_the_handcrafted(spark):
+    from veracity.operators.stages import AssembleArrays
+
+    row = spark.createDataFrame([([1.0, 2.0], [3.0], [4.0, 5.0])], "embedding array<double>, svd array<double>, handcrafted array<double>")
+    out = AssembleArrays(inputCols=["embedding", "svd", "handcrafted"], outputCol="features").transform(row)
+    assert out.first().features.toArray().tolist() == [1, 2, 3, 4, 5]
+    # made-up articles for the test
+    train = spark.createDataFrame([(f"r{i}", f"report {i} of the day. number {i * 7}", i % 2) for i in range(12)], "row_id string, content string, label int")
+    made = fit_feature_model(train).transform(train).first()
+    assert made.features.toArray().tolist() == [*made.embedding, *made.svd, *made.handcrafted]
+    assert (len(made.embedding), len(made.handcrafted)) == (384, 26)
+
+
+def test_principal_components_match_numpy(spark, rows):
+    from veracity.plans.training import _standardize_pca
+
+    x = np.array([r.features.toArray() for r in rows.orderBy("row_id").collect()])
+    scaled = np.divide(x - x.mean(0), x.std(0, ddof=1), out=np.zeros_like(x), where=x.std(0) > 0)
+    _, _, v = np.linalg.svd(scaled, full_matrices=False)
+    got = np.array([r._pca.toArray() for r in _standardize_pca(rows, 2).transform(rows).orderBy("row_id").collect()])
+    np.testing.assert_allclose(np.abs(got), np.abs(scaled @ v[:2].T), atol=1e-9)
+
+
+def test_notebook_models_learn_and_score(spark, rows):
+    for name, fit in {
+        "boosted_trees_depth6": lambda: m.fit_boosted_trees(rows, trees=3, max_depth=6, feature_fraction=1.0),
+        "random_forest": lambda: m.fit_random_forest(rows, trees=10, max_depth=5),
+        "scaled_logistic": lambda: m.fit_scaled_logistic(rows),
+    }.items():
+        scored = fit().transform(rows).select("label", "probability_real").collect()
+        right = sum((r.probability_real > 0.5) == bool(r.label) for r in scored) / len(scored)
+        assert right > 0.85 and all(0 <= r.probability_real <= 1 for r in scored), name
+    assert set(m.notebook_trainers()) == {"boosted_trees_depth6", "random_forest", "scaled_logistic"}
