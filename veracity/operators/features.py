@@ -82,12 +82,14 @@ def fit_vocabulary(train: DataFrame, col: str = "content", max_features: int = M
     """The ``max_features`` most frequent terms (ties by term), indexed alphabetically, with document frequency.
 
     Each row contributes every term occurrence to the total and each distinct term once to the
-    document frequency; both counts combine map-side in one aggregation.
+    document frequency; both come from one split of the text and combine map-side in one aggregation.
     """
     t = with_terms(train.select(col), col, "t").select("t")
-    occurrences = t.select(F.explode("t").alias("term"), F.lit(1).alias("tc"), F.lit(0).alias("dc"))
-    documents = t.select(F.explode(F.array_distinct("t")).alias("term"), F.lit(0).alias("tc"), F.lit(1).alias("dc"))
-    counts = occurrences.unionByName(documents).groupBy("term").agg(
+
+    def counting(terms: Column, total: int, documents: int) -> Column:
+        return F.transform(terms, lambda term: F.struct(term.alias("term"), F.lit(total).alias("tc"), F.lit(documents).alias("dc")))
+
+    counts = t.select(F.inline(F.concat(counting(F.col("t"), 1, 0), counting(F.array_distinct("t"), 0, 1)))).groupBy("term").agg(
         F.sum("tc").cast("long").alias("total_count"), F.sum("dc").cast("long").alias("doc_freq")
     )
     top = counts.orderBy(F.col("total_count").desc(), F.col("term")).limit(max_features)
