@@ -72,14 +72,14 @@ def counted(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.nda
 
 
 def packed_rows(chunk: int, shards: Iterable[int], keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> pa.Table:
-    """One row for each shard, which gets the keys and counts between its bounds."""
+    """One row for each shard, which gets the keys and counts between its bounds. ``counts`` may have several rows of numbers."""
     shards, parts = list(shards), list(zip(bounds[:-1], bounds[1:]))
     return pa.table(
         {
             "chunk": pa.array([chunk] * len(shards), pa.int64()),
             "shard": pa.array(shards, pa.int64()),
             "keys": pa.array([pack_ascending(keys[a:b]) for a, b in parts], pa.binary()),
-            "counts": pa.array([pack(counts[a:b]) for a, b in parts], pa.binary()),
+            "counts": pa.array([pack(counts[..., a:b].ravel()) for a, b in parts], pa.binary()),
         }
     )
 

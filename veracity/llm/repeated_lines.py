@@ -16,8 +16,6 @@ from veracity.llm.repeated_passages import member
 
 #: Counters that tell frequent tokens from rare ones, and bits of a token: its frequency, then its hash.
 COUNTERS, RANK_BITS, TOKEN_BITS = 1 << 18, 5, 44
-#: Index entries that similar lines have in common for certain; lines with fewer common entries aren't compared.
-SURE_RUNS = 8
 #: Distinct words from which on a line is indexed by runs of three, which share less by chance, and not of two.
 LONG = 8
 #: Up to this similarity lines can share no run (8 words are 8 of 11 without three neighbours in common), so single words are the index entries.
@@ -48,10 +46,10 @@ def token_ranks(docs: DataFrame, text: str) -> np.ndarray:
     return np.minimum(np.log2(total + 1), (1 << RANK_BITS) - 1).astype(np.uint64)
 
 
-class Lines:
-    """The lines with words of some documents, in the order of the documents, each with its set of tokens, rarest first."""
+class Texts:
+    """The lines with words of some documents, in the order of the documents."""
 
-    def __init__(self, table: pa.Table, ranks: np.ndarray):
+    def __init__(self, table: pa.Table):
         # equal rows are alike, so their order doesn't matter
         self.table = table = table.sort_by([("place", "ascending"), ("text", "ascending")])
         data, bounds = words.utf8(table["text"])
@@ -61,15 +59,35 @@ class Lines:
         self.line_doc = np.repeat(np.arange(len(table)), np.bincount(np.searchsorted(bounds[1:], breaks, "right"), minlength=len(table)) + 1) if len(table) else first
         lower = words.LOWER[data]
         starts, ends, _ = words.spans(lower, bounds, words.BETWEEN_SPACES)
-        whole = words.hashes(lower, starts, ends)
-        hashed = (ranks[whole % np.uint64(COUNTERS)] << np.uint64(TOKEN_BITS - RANK_BITS)) | whole >> np.uint64(64 - TOKEN_BITS + RANK_BITS)
         at = np.searchsorted(starts, np.append(first, len(data)))
         self.full = np.flatnonzero(np.diff(at))
         self.first, self.last, self.data = first, last, data
+        self.read_words(lower, starts, ends, at)
+
+    def read_words(self, lower: np.ndarray, starts: np.ndarray, ends: np.ndarray, at: np.ndarray) -> None:
+        """``at`` are the bounds of all lines among the words."""
+
+    def text(self, i: int) -> bytes:
+        return self.data[self.first[self.full[i]] : self.last[self.full[i]]].tobytes()
+
+    def places(self, which: np.ndarray) -> np.ndarray:
+        return self.table["place"].to_numpy()[self.line_doc[self.full[which]]]
+
+
+class Lines(Texts):
+    """Lines with their sets of tokens, rarest first."""
+
+    def __init__(self, table: pa.Table, ranks: np.ndarray):
+        self.ranks = ranks
+        super().__init__(table)
+
+    def read_words(self, lower: np.ndarray, starts: np.ndarray, ends: np.ndarray, at: np.ndarray) -> None:
+        whole = words.hashes(lower, starts, ends)
+        hashed = (self.ranks[whole % np.uint64(COUNTERS)] << np.uint64(TOKEN_BITS - RANK_BITS)) | whole >> np.uint64(64 - TOKEN_BITS + RANK_BITS)
         token, line, names = [hashed[:0]], [np.empty(0, np.int64)], [hashed[:0]]
         step = 1 << (64 - TOKEN_BITS)
-        for a in range(0, len(first), step):
-            b = min(a + step, len(first))
+        for a in range(0, len(at) - 1, step):
+            b = min(a + step, len(at) - 1)
             here = np.repeat(np.arange(b - a, dtype=np.uint64), np.diff(at[a : b + 1]))
             both, name = (here << np.uint64(TOKEN_BITS)) | hashed[at[a] : at[b]], whole[at[a] : at[b]]
             order = np.argsort(both)
@@ -87,26 +105,22 @@ class Lines:
         # 64 bits, of which each token flips one
         self.sketch = np.bitwise_xor.reduceat(np.uint64(1) << (self.token & np.uint64(63)), self.begin) if len(line) else self.token
 
-    def text(self, i: int) -> bytes:
-        return self.data[self.first[self.full[i]] : self.last[self.full[i]]].tobytes()
-
-    def entries(self, which: np.ndarray, threshold: float, key_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Line, run length, position and key of the first runs of neighbouring tokens of the lines ``which``.
+    def entries(self, which: np.ndarray, threshold: float, key_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Line, position and key of the first runs of neighbouring tokens of the lines ``which``.
 
-        Their number is such that a similar line has SURE_RUNS of them in its own entries too, or all that it must share if that is less.
+        Their number is such that a similar line has one of them at least among its own entries.
         """
         found = []
         size = self.size[which]
         for run, size in ((2, threshold * size < LONG), (3, size >= LONG)) if threshold > RUNS_OVER else ((1, size > 0),):
             some = which[size]
-            shared = shared_runs(self.size[some], threshold, run)
-            n = np.maximum(self.size[some] - run + 1 - shared + np.minimum(shared, SURE_RUNS), 0)
+            n = np.maximum(self.size[some] - run + 2 - shared_runs(self.size[some], threshold, run), 0)
             line = np.repeat(some, n)
             place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             key = np.full(len(line), run, np.uint64)
             for i in range(run if len(line) else 0):
                 key = words.mix(key * np.uint64(0x9E3779B97F4A7C15) + self.token[self.begin[line] + place + i])
-            found.append((line, np.full(len(line), run), place, key >> np.uint64(64 - key_bits)))
+            found.append((line, place, key >> np.uint64(64 - key_bits)))
         return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -120,26 +134,56 @@ def shared_runs(size: np.ndarray, threshold: float, run: int) -> np.ndarray:
     return np.maximum(np.ceil(both * ((1 + 2 * breaks) * threshold / (1 + threshold) - breaks) - breaks - 1e-9), 1).astype(np.int64)
 
 
+def in_blocks(line_hash: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows to send for each line of an entry that ``counts`` lines have, and the cell that each row is for.
+
+    Up to BLOCK lines share cell 0. The lines of a commoner entry are dealt into blocks, with one cell for each two blocks, so
+    that every two lines meet in a cell and no cell gets many more than two blocks.
+    """
+    bits = np.ceil(np.log2(np.maximum(counts / BLOCK, 1))).astype(np.int64)
+    blocks = 1 << bits
+    mine = (line_hash % blocks.astype(np.uint64)).astype(np.int64)
+    row = np.repeat(np.arange(len(counts)), blocks)
+    other = np.arange(len(row)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    return row, (bits[row] << 58 | np.minimum(mine[row], other) << 29 | np.maximum(mine[row], other)).astype(np.uint64)
+
+
+def plausible(entry: np.ndarray, size: np.ndarray, position: np.ndarray, sketch: np.ndarray, threshold: float) -> np.ndarray:
+    """Which rows, sorted by entry, could be similar to another row of their entry.
+
+    With n and m words, similar lines share a part t / (1 + t) of n + m. Only so many can be shared before and after the entry's
+    positions. Words that only one line has flip a bit of the sketch each, so there are at least as many as bits that differ.
+    """
+    first = np.flatnonzero(np.diff(entry, prepend=~entry[:1]))
+    end = np.repeat(np.append(first[1:], len(entry)), np.diff(first, append=len(entry)))
+    found, i, step = np.zeros(len(entry), bool), np.arange(len(entry)), 1
+    while len(i := i[i + step < end[i]]):
+        j = i + step
+        n, m = size[i], size[j]
+        least = threshold / (1 + threshold) * (n + m) - 1e-9
+        good = np.minimum(n, m) >= threshold * np.maximum(n, m) - 1e-9
+        good &= np.minimum(position[i], position[j]) + np.minimum(n - position[i], m - position[j]) >= least
+        good &= np.bitwise_count(sketch[i] ^ sketch[j]) <= n + m - 2 * least
+        found[i[good]] = found[j[good]] = True
+        step += 1
+    return found
+
+
 def add_similar(rows: list[tuple], threshold: float, found: set) -> None:
-    """Add to ``found`` the names of the rows, in order, that share enough words with an earlier row.
+    """Add to ``found`` the names of the rows, pairs of name and text in order, that share enough words with an earlier row.
 
-    A row is its name, its text, the position of the entry, its number of words and their sketch (see ``Lines``).
     Names found before are not compared again. The row that matched last is tried first, as copies of one line follow each other.
     """
-    share, seen = threshold / (1 + threshold), []
-    for name, line, place, n, sketch in rows:
-        low, high, tokens = threshold * n - 1e-9, n / threshold + 1e-9, None
-        for i, (text, other, m, bits) in enumerate(seen if name not in found else ()):
-            if low <= m <= high:
-                least = share * (n + m) - 1e-9
-                # words that only one of both has flip a bit each, so there are at least as many as bits that differ
-                if (sketch ^ bits).bit_count() <= n + m - 2 * least and min(place, other) + min(n - place, m - other) >= least:
-                    tokens = tokens or set(line.lower().split())
-                    if len(tokens.intersection(text.lower().split())) >= least:
-                        found.add(name)
-                        seen.insert(0, seen.pop(i))
-                        break
-        seen.append((line, place, n, sketch))
+    seen = []
+    for name, line in rows:
+        tokens = set(line.lower().split())
+        for i, other in enumerate(seen if name not in found else ()):
+            if min(len(tokens), len(other)) >= threshold * max(len(tokens), len(other)) - 1e-9:
+                if len(tokens & other) >= threshold / (1 + threshold) * (len(tokens) + len(other)) - 1e-9:
+                    found.add(name)
+                    seen.insert(0, seen.pop(i))
+                    break
+        seen.append(tokens)
 
 
 def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, id: str = "doc_id", text: str = "text", order: str | None = None) -> DataFrame:
@@ -147,8 +191,10 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, id: str = "doc_i
 
     Earlier is a lower ``order``, by default ``id`` (of values that are no whole numbers: a lower hash), then a lower line number. Removed lines count as earlier
     lines too. Words lie between white space, with A-Z in lower case. Each distinct set is looked at once. Its tokens are put in order of
-    rarity, and the first runs of neighbours in this order are its index entries: similar sets have some in common. Only lines with
-    enough entries that occur twice are compared, word by word, if their lengths and the positions of the entry allow the similarity.
+    rarity, and the first runs of neighbours in this order are its index entries: similar sets have one in common. For each entry that
+    occurs twice, a line sends a few numbers, not its text. Only where lengths, positions of the entry and a sketch of the words allow
+    the similarity, the texts meet and are compared word by word. Such lines of an entry meet at the lowest sketch among them, which
+    is mostly the same for all entries that they share, so a text is sent about once and not for each entry.
     ``threshold`` is over 0 and at most 1. Up to 8/11, entries are single tokens, which more lines have in common, so more are compared.
 
     Returns ``id``, ``n_lines`` (with words), ``n_removed`` and ``text`` (the lines left; those without words stay), one row for each row
@@ -176,14 +222,11 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, id: str = "doc_i
         mine = table.filter(pa.array(table["shard"].to_numpy() % 4 == kind))
         return np.sort(np.concatenate([np.empty(0, np.uint64), *(exchange.unpack_ascending(k.as_py()) for k in mine["keys"])]))
 
-    def place_of(lines: Lines, which: np.ndarray) -> np.ndarray:
-        return lines.table["place"].to_numpy()[lines.line_doc[lines.full[which]]]
-
     def ask_first(table: pa.Table) -> pa.Table:
         """Each set of this chunk with the place of the document that has it first."""
         lines = Lines(table, ranks.value)
         keys, first = np.unique(lines.sets, return_index=True)
-        return ask(table["chunk"][0].as_py(), 0, keys, place_of(lines, first).view(np.uint64) ^ np.uint64(1 << 63), 64)
+        return ask(table["chunk"][0].as_py(), 0, keys, lines.places(first).view(np.uint64) ^ np.uint64(1 << 63), 64)
 
     def name_late(table: pa.Table) -> pa.Table:
         """Tell each chunk which of its sets another chunk has earlier."""
@@ -207,76 +250,80 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, id: str = "doc_i
 
     def ask_entries(table: pa.Table, replies: pa.Table) -> pa.Table:
         lines = Lines(table, ranks.value)
-        line, _, _, key = lines.entries(leading(lines, told(replies, 0)), threshold, key_bits)
-        # one number holds the count and, above it, the sum of a hash of the sets, which tells who has the entry
-        return ask(table["chunk"][0].as_py(), 1, *exchange.counted(key, (lines.sets[line] << np.uint64(32)) + np.uint64(1)), key_bits)
+        _, _, key = lines.entries(leading(lines, told(replies, 0)), threshold, key_bits)
+        return ask(table["chunk"][0].as_py(), 1, *exchange.counted(key), key_bits)
 
     def name_common(table: pa.Table) -> pa.Table:
-        """Tell each chunk which of its entries occur twice or more, with their sums."""
+        """Tell each chunk which of its entries occur twice or more, and how often."""
         sent = [exchange.unpack_ascending(k.as_py()) for k in table["keys"]]
         keys, counts = exchange.counted(np.concatenate(sent), np.concatenate([exchange.unpack(c.as_py()) for c in table["counts"]]))
         found = [counts[np.searchsorted(keys, k)] for k in sent]
-        twice = [n & np.uint64(0xFFFFFFFF) > 1 for n in found]
+        twice = [n > 1 for n in found]
         return reply(table, [k[t] for k, t in zip(sent, twice)], [n[t] for n, t in zip(found, twice)])
 
-    def send_candidates(table: pa.Table, replies: pa.Table) -> pa.Table:
-        lines, chunk = Lines(table, ranks.value), table["chunk"][0].as_py()
-        line, run, position, key = lines.entries(leading(lines, told(replies, 0)), threshold, key_bits)
+    def send_numbers(table: pa.Table, replies: pa.Table) -> pa.Table:
+        """Line, position, size, sketch and cell for each entry that occurs twice."""
+        lines = Lines(table, ranks.value)
+        line, position, key = lines.entries(leading(lines, told(replies, 0)), threshold, key_bits)
         replies = replies.filter(pa.array(replies["shard"].to_numpy() % 4 == 1)).sort_by("shard")
         keys = np.concatenate([np.empty(0, np.uint64), *(exchange.unpack_ascending(k.as_py()) for k in replies["keys"])])
-        sums = np.concatenate([np.empty(0, np.uint64), *(exchange.unpack(c.as_py()) for c in replies["counts"])])
+        counts = np.concatenate([np.empty(0, np.uint64), *(exchange.unpack(c.as_py()) for c in replies["counts"])])
         common = np.flatnonzero(member(key, keys))
-        line, run, position, key = line[common], run[common], position[common], key[common]
-        members = sums[np.searchsorted(keys, key)]
-        counts = (members & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        # entries that the same sets have form a class, of which one is enough; all of these sets choose the same one
-        order = np.lexsort((key, members, run, line))
-        line, run, position, key, members, counts = (x[order] for x in (line, run, position, key, members, counts))
-        first = np.flatnonzero((np.diff(line * 4 + run, prepend=-1) != 0) | (np.diff(members, prepend=~members[:1]) != 0))
-        alike = np.diff(first, append=len(line))
-        # a similar line shares enough entries: those of a class of two lines, and others that more lines have
-        others = np.bincount(line * 4 + run, counts > 2, 4 * len(lines.size))
-        needed = np.zeros((len(lines.size), 4))
-        for length in (1, 2, 3):
-            needed[:, length] = np.minimum(shared_runs(np.ceil(threshold * lines.size - 1e-9), threshold, length), SURE_RUNS)
-        here = line[first] * 4 + run[first]
-        first = first[np.where(counts[first] > 2, 0, alike) + others[here] >= needed.ravel()[here]]
-        line, position, key, counts = line[first], position[first], key[first], counts[first]
-        # a very common entry is compared block by block with itself and all others, so that no task gets it whole
-        blocks = -(-counts // BLOCK)
-        mine = (lines.sets[line] % blocks.astype(np.uint64)).astype(np.int64)
-        row = np.repeat(np.arange(len(line)), blocks)
-        other = np.arange(len(row)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-        low, high = np.minimum(mine[row], other), np.maximum(mine[row], other)
-        entry = words.mix(key[row] + words.mix((low * (1 << 32) + high).astype(np.uint64)))
-        order = np.argsort(entry, kind="stable")  # lines that are alike travel side by side, which compresses well
-        row, entry = row[order], entry[order]
+        line, position, key = line[common], position[common], key[common]
+        row, cell = in_blocks(lines.sets[line], counts[np.searchsorted(keys, key)])
+        entry = words.mix(key[row] + words.mix(cell))
+        order = np.argsort(entry)
+        row, line = row[order], line[row[order]]
+        numbers = np.stack([line.astype(np.uint64), position[row].astype(np.uint64), lines.size[line].astype(np.uint64), lines.sketch[line], cell[order]])
+        return ask(table["chunk"][0].as_py(), 1, entry[order], numbers, 64)
+
+    def arrange_meetings(table: pa.Table) -> pa.Table:
+        """Tell each chunk which lines may be similar to others, and where they meet."""
+        sent = [exchange.unpack_ascending(k.as_py()) for k in table["keys"]]
+        entry, chunk = np.concatenate(sent), np.repeat(table["chunk"].to_numpy(), [len(k) for k in sent])
+        numbers = np.concatenate([exchange.unpack(c.as_py()).reshape(5, -1) for c in table["counts"]], axis=1)
+        order = np.argsort(entry)
+        entry, chunk, (line, position, size, sketch, cell) = entry[order], chunk[order], numbers[:, order]
+        found = np.flatnonzero(plausible(entry, size.astype(np.int64), position.astype(np.int64), sketch, threshold))
+        entry, chunk, line, sketch, cell = entry[found], chunk[found], line[found], sketch[found], cell[found]
+        first = np.flatnonzero(np.diff(entry, prepend=~entry[:1]))
+        lowest = np.minimum.reduceat(sketch, first) if len(first) else sketch
+        meeting = words.mix(np.repeat(lowest, np.diff(first, append=len(entry))) + words.mix(cell))
+        order = np.lexsort((meeting, line, chunk))
+        chunk, line, meeting = chunk[order], line[order], meeting[order]
+        once = (np.diff(chunk, prepend=-1) != 0) | (np.diff(line, prepend=~line[:1]) != 0) | (np.diff(meeting, prepend=~meeting[:1]) != 0)
+        chunk, line, meeting = chunk[once], line[once], meeting[once]
+        bounds = np.append(np.flatnonzero(np.diff(chunk, prepend=-1)), len(chunk))
+        return pa.concat_tables([exchange.packed_rows(chunk[a], [3], line, meeting, [a, b]) for a, b in zip(bounds[:-1], bounds[1:])] or [table[:0]])
+
+    def send_texts(table: pa.Table, replies: pa.Table) -> pa.Table:
+        texts, chunk = Texts(table), table["chunk"][0].as_py()
+        line = np.concatenate([np.empty(0, np.uint64), *(exchange.unpack_ascending(k.as_py()) for k in replies["keys"])]).astype(np.int64)
+        meeting = np.concatenate([np.empty(0, np.uint64), *(exchange.unpack(c.as_py()) for c in replies["counts"])])
+        order = np.lexsort((line, meeting))  # lines that are alike travel side by side, which compresses well
+        line, meeting = line[order], meeting[order]
+        once = (np.diff(line, prepend=-1) != 0) | (np.diff(meeting, prepend=~meeting[:1]) != 0)
+        line, meeting = line[once], meeting[once]
         return pa.table(
             {
-                "shard": (entry % np.uint64(shards)).astype(np.int64),
-                "entry": entry.view(np.int64),
-                "place": place_of(lines, line)[row],
-                "chunk": np.full(len(row), chunk),
-                "line": line[row],
-                "position": position[row],
-                "size": lines.size[line][row],
-                "sketch": lines.sketch[line][row].view(np.int64),
-                "set": lines.sets[line][row].view(np.int64),
-                "words": pa.array([lines.text(i) for i in line.tolist()], pa.binary()).take(row),
+                "shard": (meeting % np.uint64(8 << shard_bits)).astype(np.int64),
+                "meeting": meeting.view(np.int64),
+                "place": texts.places(line),
+                "chunk": np.full(len(line), chunk),
+                "line": line,
+                "words": pa.array(map(texts.text, line.tolist()), pa.binary()),
             }
         )
 
     def compare(table: pa.Table) -> pa.Table:
-        """The sets that have an earlier similar one, for the chunks that they came from."""
-        table = table.sort_by([(c, "ascending") for c in ("entry", "place", "chunk", "line")])
-        columns = [table[c].to_pylist() for c in ("entry", "chunk", "set", "words", "position", "size")]
-        columns.append(table["sketch"].to_numpy().view(np.uint64).tolist())
+        """The lines that have an earlier similar one, for the chunks that they came from."""
+        table = table.sort_by([(c, "ascending") for c in ("meeting", "place", "chunk", "line")])
         found: set[tuple[int, int]] = set()
-        for _, rows in groupby(zip(*columns), key=lambda r: r[0]):
-            add_similar([((chunk, key), *row) for _, chunk, key, *row in rows], threshold, found)
-        chunk, key = np.array(sorted(found), np.int64).reshape(-1, 2).T
+        for _, rows in groupby(zip(*(table[c].to_pylist() for c in ("meeting", "chunk", "line", "words"))), key=lambda r: r[0]):
+            add_similar([((chunk, line), text) for _, chunk, line, text in rows], threshold, found)
+        chunk, line = np.array(sorted(found), np.int64).reshape(-1, 2).T
         parts = np.flatnonzero(np.diff(chunk, prepend=-1))
-        keys = [np.sort(k.view(np.uint64)) for k in np.split(key, parts[1:])] if len(chunk) else []
+        keys = np.split(line.astype(np.uint64), parts[1:]) if len(chunk) else []
         return pa.table({"chunk": chunk[parts], "shard": np.full(len(parts), 2), "keys": pa.array(map(exchange.pack_ascending, keys), pa.binary()), "counts": pa.nulls(len(parts), pa.binary())})
 
     def remove(table: pa.Table, replies: pa.Table) -> pa.Table:
@@ -284,7 +331,8 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, id: str = "doc_i
         _, first = np.unique(lines.sets, return_index=True)
         gone = np.ones(len(lines.sets), bool)
         gone[first] = False
-        gone |= member(lines.sets, told(replies, 0)) | member(lines.sets, told(replies, 2))
+        gone |= member(lines.sets, told(replies, 0))
+        gone[told(replies, 2).astype(np.int64)] = True
         doc = lines.line_doc[lines.full]
         n, removed = (np.bincount(d, minlength=len(table)) for d in (doc, doc[gone]))
         texts = lines.table["text"].to_pylist()
@@ -295,11 +343,11 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8, id: str = "doc_i
             texts[i] = "\n".join(line for line, stays in zip(texts[i].split("\n"), left[bounds[i] : bounds[i + 1]].tolist()) if stays)
         return pa.table({"id": lines.table["id"], "n_lines": pa.array(n, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "text": pa.array(texts, pa.string())})
 
-    shards = 8 << shard_bits
     late = exchange.answers(chunks.groupBy("chunk").applyInArrow(ask_first, exchange.PACKED), name_late)
     common = exchange.answers(exchange.told(chunks, late, ask_entries, exchange.PACKED), name_common)
-    candidates = exchange.told(chunks, late.unionByName(common), send_candidates, "shard long, entry long, place long, chunk long, line long, position long, size long, sketch long, set long, words binary")
-    matched = exchange.answers(candidates, compare)
+    meetings = exchange.answers(exchange.told(chunks, late.unionByName(common), send_numbers, exchange.PACKED), arrange_meetings)
+    texts = exchange.told(chunks, meetings, send_texts, "shard long, meeting long, place long, chunk long, line long, words binary")
+    matched = exchange.answers(texts, compare)
     kind = docs.schema["id"].dataType.simpleString()
     return exchange.told(chunks, late.unionByName(matched), remove, f"id {kind}, n_lines long, n_removed long, text string").withColumnsRenamed({"id": id, "text": text})
 
