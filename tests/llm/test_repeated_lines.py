@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from veracity.llm import repeated_lines
@@ -94,3 +95,26 @@ def test_words_with_like_hashes_are_different_words(spark):
     # two made-up words whose hashes begin with the same 39 bits
     docs = spark.createDataFrame([(1, "dfmkxekl"), (2, "uhjpksuc"), (3, "DFMKXEKL")], "doc_id long, text string")
     assert {r.doc_id: r.text for r in drop_similar_lines(docs).collect()} == {1: "dfmkxekl", 2: "uhjpksuc", 3: ""}
+
+
+def test_every_two_lines_of_a_common_entry_meet(monkeypatch):
+    monkeypatch.setattr(repeated_lines, "BLOCK", 4)
+    for n in (1, 4, 5, 40):
+        row, cell = repeated_lines.in_blocks(np.arange(n, dtype=np.uint64), np.full(n, n))
+        cells = [set(cell[row == i].tolist()) for i in range(n)]
+        assert all(a & b for a in cells for b in cells)
+        assert np.unique(cell, return_counts=True)[1].max() <= 8
+
+
+def test_similar_lines_are_always_plausible():
+    rng = random.Random(4)
+    for _ in range(300):
+        one = sorted(rng.sample(range(10**6), rng.randrange(3, 60)))
+        other = sorted(set(one) - set(rng.sample(one, len(one) // 10)) | set(rng.sample(range(10**6), len(one) // 12)))
+        if len(set(one) & set(other)) < 0.8 * len(set(one) | set(other)):
+            continue
+        shared = rng.choice(sorted(set(one) & set(other)))
+        sketch = [np.bitwise_xor.reduce(np.uint64(1) << (np.array(s, np.uint64) & np.uint64(63))) for s in (one, other)]
+        position = np.array([one.index(shared), other.index(shared)])
+        entry, size = np.array([7, 7], np.uint64), np.array([len(one), len(other)])
+        assert repeated_lines.plausible(entry, size, position, np.array(sketch), 0.8).all()
