@@ -1,7 +1,7 @@
 import hashlib
 import os
 import random
-from collections import Counter
+from collections import Counter, deque
 
 import pytest
 import sentencepiece
@@ -27,10 +27,10 @@ def expected(texts):
         if not text or any(b"".join(t for _, t in side) != (" " + text).encode() for side in (a, b)):
             a = b = []
         groups, group, at = [], ([], []), [0, 0]
-        left = [list(a), list(b)]
+        left = [deque(a), deque(b)]
         while left[0] or left[1]:
             side = 0 if at[0] <= at[1] and left[0] else 1
-            number, token = left[side].pop(0)
+            number, token = left[side].popleft()
             group[side].append(number)
             at[side] += len(token)
             if at[0] == at[1]:
@@ -62,6 +62,27 @@ def test_equals_counting_one_by_one(spark, texts):
     assert [r.n_a for r in align_tokens(docs.where("text is null or text = ''"), A, B).collect()] == [0, 0]
 
 
+def test_counts_are_exact_over_many_parts(spark):
+    rng, b_side = random.Random(8), sentencepiece.SentencePieceProcessor(model_file=B)
+    common = [p[1:] for p in map(b_side.id_to_piece, range(300, 3000)) if p[0] == "▁" and p[1:].isalpha()]
+    texts = [" ".join(rng.choices(common, k=2000)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(53, "doc_id")
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")  # a task for each file
+    try:
+        got = {r[0]: tuple(r)[1:] for r in align_tokens(docs, A, B).collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert [got[i] for i in range(len(texts))] == list(expected(texts))
+
+
+def test_very_long_white_space(spark):
+    texts = [" " * 1_200_000 + "x", "a" + "\n" * 1_100_000, "\t x"]
+    got = align_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), A, B).orderBy("doc_id").collect()
+    assert [tuple(r)[1:] for r in got] == list(expected(texts))
+
+
 def test_digests(spark, texts, tmp_path):
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     wanted = [(*r[:-1], hashlib.sha256(r[-1].encode()).hexdigest() if r[-1] else "") for r in expected(texts)]

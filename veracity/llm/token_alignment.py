@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +18,11 @@ from veracity.llm.byte_level import SPLIT
 from veracity.llm.byte_pair import byte_characters
 from veracity.session import run_dir
 
-#: Bytes of text and tokens that are worked on at a time, and slices of the counts that are added up side by side.
-PART_BYTES, PART_TOKENS, SLICES = 4 << 20, 1 << 20, 16
+#: Bytes of text and tokens that are worked on at a time.
+PART_BYTES, PART_TOKENS = 4 << 20, 1 << 20
+
+#: Texts over this many characters are split before tiktoken gets them; it fails on a million white spaces in a row.
+LONG_TEXT = 1 << 18
 
 #: How ids are stored between the steps; larger vocabularies are refused.
 ID_TYPE = np.dtype("<u2")
@@ -85,6 +86,19 @@ def id_names(size: int, end: str) -> np.ndarray:
     return np.array([[f"{i}{after}" for i in range(size)] for after in (",", end)], object)
 
 
+def byte_encoder(vocabulary: list[bytes]) -> Callable[[str], list[int]]:
+    """Encodes texts of any length with a byte-level vocabulary, whose ids follow the order of its merges."""
+    ranks = {t: i for i, t in enumerate(vocabulary) if t}
+    coder, whole = (tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}) for pattern in (SPLIT.pattern, r"(?s:.+)"))
+
+    def encode(text: str) -> list[int]:
+        if len(text) <= LONG_TEXT:
+            return coder.encode_ordinary(text)
+        return [i for match in SPLIT.finditer(text) for i in whole.encode_ordinary(match[0])]
+
+    return encode
+
+
 def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows in runs of about PART_TOKENS tokens, or of one text that has more."""
     for batch in batches:
@@ -99,10 +113,9 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id: str = "do
     the sentence-piece model in ``piece_file``, which adds that space itself. Places where tokens of both
     end cut a text into groups. The last tokens of a group are linked; a pair's count is the number of its links in all rows.
 
-    Most groups are one token of each kind with the same bytes. An identity map from a's ids to b's finds them, and they
-    are counted in a vector as long as the vocabulary. Only the links of other groups are counted as pairs.
-    In these the bytes of one token end in the other token, so there are fewer pairs than the vocabularies
-    have bytes, however large the corpus; that bounds the table of counts that all tasks get. Texts are encoded once, into a table in the shared folder.
+    Most groups are one token of each kind with the same bytes. An identity map from a's ids to b's finds them, and a task
+    counts them in a vector as long as the vocabulary. In other groups the bytes of one linked token end in the other, so
+    there are fewer pairs than the vocabularies have bytes, however large the corpus; that bounds the table of counts that all tasks get. Texts are encoded once, into a table in the shared folder.
 
     Returns one row for each row of ``docs``: ``id``, ``n_a`` and ``n_b`` (tokens), ``n_groups``, ``n_links``, ``n_best`` (links whose count is
     the highest of their token b, ties included), ``count_sum`` (of the links' counts) and ``groups`` (their ids, as
@@ -120,42 +133,39 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id: str = "do
     spark, kind = docs.sparkSession, docs.schema[id].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = {t: i for i, t in enumerate(tokens[0]) if t}  # ids follow the order of the merges
-        coder = tiktoken.Encoding("bytes", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
+        encode_bytes = byte_encoder(tokens[0])
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
             for start, end in words.parts(batch["text"], PART_BYTES):
                 texts = [t or "" for t in batch["text"].slice(start, end - start).to_pylist()]
-                sides = [coder.encode_ordinary(" " + t) for t in texts], pieces.encode(texts, num_threads=1)
+                sides = [encode_bytes(" " + t) for t in texts], pieces.encode(texts, num_threads=1)
                 for i, t in enumerate(texts):
                     if not t or any(b"".join(map(names.__getitem__, side[i])) != b" " + t.encode() for names, side in zip(tokens, sides)):
                         sides[0][i] = sides[1][i] = []
                 yield pa.record_batch({"id": batch["id"].slice(start, end - start)} | {n: pa.array([np.array(ids, ID_TYPE).tobytes() for ids in side], pa.binary()) for n, side in zip("ab", sides)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs of irregular groups, and at the end the counts of all others, in slices."""
-        regular, schema = np.zeros(len(same)), pa.schema({"pair": pa.int64(), "n": pa.int64(), "slice": pa.int32(), "counts": pa.list_(pa.float64())})
+        """Pairs of irregular groups, and at the end those of all others."""
+        regular = np.zeros(len(same), np.int64)
         for batch in parts(batches):
             groups = Groups(batch, sizes)
             odd = groups.irregular(same)
             regular += np.bincount(groups.linked[0][~odd], minlength=len(same))
             pair, n = np.unique(groups.linked[0][odd].astype(np.int64) << 32 | groups.linked[1][odd], return_counts=True)
-            yield pa.record_batch([pair, n, pa.nulls(len(n), pa.int32()), pa.nulls(len(n), schema.field("counts").type)], schema=schema)
-        slices = np.array_split(regular, SLICES)
-        yield pa.record_batch([pa.nulls(SLICES, pa.int64()), pa.nulls(SLICES, pa.int64()), pa.array(range(SLICES), pa.int32()), pa.array(slices, schema.field("counts").type)], schema=schema)
+            yield pa.record_batch({"pair": pair, "n": n})
+        seen = np.flatnonzero(regular)
+        yield pa.record_batch({"pair": seen << 32 | same[seen], "n": regular[seen]})
 
     folder = run_dir(spark, "alignment")
     docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(encode, f"id {kind}, a binary, b binary").write.option("compression", "zstd").parquet(folder)
     encoded = spark.read.parquet(folder)
-    counted = encoded.select("a", "b").mapInArrow(count, "pair long, n long, slice int, counts array<double>").checkpoint()
-    sums = counted.where("slice is not null").groupBy("slice").agg(vector_to_array(Summarizer.sum(array_to_vector("counts"))).alias("counts"))
-    regular = np.concatenate([np.zeros(0), *(r.counts for r in sums.orderBy("slice").collect())]).astype(np.int64)
-    regular = regular if len(regular) else np.zeros(len(same), np.int64)
-    pairs = counted.where("slice is null").groupBy("pair").agg(F.sum("n").alias("n")).toArrow().sort_by("pair")
+    pairs = encoded.select("a", "b").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow().sort_by("pair")
     pair, n = pairs["pair"].to_numpy(), pairs["n"].to_numpy()
+    plain = same[pair >> 32] == pair & 0xFFFFFFFF
+    regular = np.zeros(len(same), np.int64)
+    regular[pair[plain] >> 32] = n[plain]
     best = np.zeros(len(sizes[1]), np.int64)
     np.maximum.at(best, pair & 0xFFFFFFFF, n)
-    np.maximum.at(best, same[same >= 0], regular[same >= 0])
     tables = spark.sparkContext.broadcast((regular, pair, n, best))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
