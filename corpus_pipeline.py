@@ -58,9 +58,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents' token ids, four bytes each, lowest first."""
+    """The documents' token ids, four bytes each, lowest first, and the text that they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return encode_texts(docs, path, decode=False).select("doc_id", "n_tokens", "ids")
+    return encode_texts(docs, path).select("doc_id", "n_tokens", "ids", "decoded")
 
 
 STAGES = [

@@ -32,6 +32,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(kept[1]) - set(kept[2]) in ({303}, {304})
     assert set(kept[2]) - set(kept[3]) == {300}
     assert all(n > 0 for n in kept[4].values())
+    pieces = {r.doc_id: r.decoded.replace("</w>", "").replace(" ", "") for r in docs.collect()}
+    assert pieces == {i: "".join(t.lower().split()) for i, t in kept[3].items()}
     assert {r.doc_id: r.n_tokens for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}.keys() == kept[4].keys()
 
 
