@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from veracity.llm.quality import QualityModel, fit_quality, judge_quality, measure
+from veracity.llm.quality import fit_quality, judge_quality, measure
 
 
 def expected(text):
@@ -44,6 +44,18 @@ def test_junk_is_told_from_held_out_prose(spark):
     assert sum(kept[i] for i in kept if i % 5 == 0) <= 3
 
 
+def test_every_label_counts(spark):
+    rng = random.Random(6)
+    ids = [r.id for r in spark.range(9000).orderBy("id").selectExpr("id", "xxhash64(id) AS h").orderBy("h").collect()]
+    junk = set(ids[-60:])
+    rows = [(i, prose(rng, 30).replace(" ", "### ") if i in junk else prose(rng, 30), int(i not in junk)) for i in ids]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = fit_quality(docs, docs.select("doc_id", "quality"))
+    rejected = {r.doc_id for r in judge_quality(docs, model).where("not kept and not base_failed").collect()}
+    assert junk <= rejected
+    assert len(rejected - junk) <= 0.002 * (len(ids) - len(junk))
+
+
 def test_without_labels_only_the_base_rules_hold(spark):
     docs = spark.createDataFrame([(1, None), (2, "a b c d e f g h i ###"), (3, "a b c d e " * 9), (4, "")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int")

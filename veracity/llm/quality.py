@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 #: What the forest sees, each a share, so that long and short texts compare.
 RATIOS = ["symbols", "repeated lines", "repeated words", "capitals", "marks"]
 
+#: Trees of the forest, and the good points that each is grown on.
+TREES, TREE_POINTS = 100, 256
+#: Steps between 0 and 1 in which the scores of labelled texts are counted; a power of two, so that their bounds are exact.
+SCORE_STEPS = 1 << 16
+
 
 def _repeats(keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which keys occur twice or more with the same owner, and which of those are not the first."""
@@ -93,7 +100,7 @@ class IsolationForest:
     tree also cuts off the space where no good point lies.
     """
 
-    def __init__(self, points: np.ndarray, low: np.ndarray, high: np.ndarray, trees: int = 100, sample: int = 256, depth: int = 10, seed: int = 7):
+    def __init__(self, points: np.ndarray, low: np.ndarray, high: np.ndarray, trees: int = TREES, sample: int = TREE_POINTS, depth: int = 10, seed: int = 7):
         rng = np.random.default_rng(seed)
         self.sample, self.depth = min(sample, len(points)), depth
         self.trees = [self._grow(points[rng.choice(len(points), self.sample, replace=False)], low, high, rng) for _ in range(trees)]
@@ -128,43 +135,65 @@ class IsolationForest:
         return 2.0 ** (-total / max(len(self.trees), 1) / max(average_path(self.sample), 1e-9))
 
 
+@dataclass
 class QualityModel:
-    """The forest and the score from which a document counts as junk, from labelled rows that pass the base rules."""
-
-    def __init__(self, counts: np.ndarray, good: np.ndarray, lost: float):
-        self.forest, self.limit = None, np.inf
-        left = ~breaks_base_rules(counts)
-        counts, good = counts[left], good[left]
-        if good.any() and not good.all():
-            points = ratios(counts)
-            self.forest = IsolationForest(points[good], points.min(0), points.max(0))
-            # the cut with the fewest errors of both kinds among those that lose at most this share of good rows
-            score = self.forest.score(ratios(counts))
-            cuts = np.unique(score)
-            lost_good = 1 - np.searchsorted(np.sort(score[good]), cuts) / good.sum()
-            caught = 1 - np.searchsorted(np.sort(score[~good]), cuts) / (~good).sum()
-            gain = np.where(lost_good <= lost, caught - lost_good, -1)
-            if gain.max() > 0:
-                best = int(gain.argmax())
-                self.limit = (cuts[best] + cuts[max(best - 1, 0)]) / 2
-
-
-def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 8000, lost: float = 0.002, id: str = "doc_id", text: str = "text") -> QualityModel:
-    """Fit on up to ``sample`` labelled documents (label 1 is good), chosen by a hash of their ids.
-
-    Only their counts are gathered. ``lost`` is the share of good ones that the threshold may reject.
+    """The forest and the score from which a document counts as junk; without a forest none does."""
+
+    forest: IsolationForest | None = None
+    limit: float = np.inf
+
+
+def best_limit(steps: np.ndarray, good: np.ndarray, junk: np.ndarray, lost: float) -> float:
+    """The score with the fewest errors of both kinds among those that lose at most the share ``lost`` of good texts.
+
+    ``good`` and ``junk`` are the numbers of texts in each of the ascending ``steps``.
     """
-    chosen = labels.select(F.col(id).alias("id"), F.col("quality").alias("good")).dropna().orderBy(F.xxhash64("id"), "id", "good").limit(sample)
-    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(chosen, "id")
+    from_here = lambda n: np.cumsum(n[::-1])[::-1] / n.sum()
+    gain = np.where(from_here(good) <= lost, from_here(junk) - from_here(good), -1)
+    best = int(gain.argmax())
+    if gain[best] <= 0:
+        return np.inf
+    below = steps[best - 1] + 1 if best else steps[0]
+    return (steps[best] + below) / 2 / SCORE_STEPS
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, lost: float = 0.002, id: str = "doc_id", text: str = "text") -> QualityModel:
+    """Fit on all labelled documents (label 1 is good) that pass the base rules.
+
+    The space that the trees split and the threshold come from every one of them. Each tree is grown on a few good
+    points, as isolation forests are, drawn from the TREES * TREE_POINTS good ones with the lowest hashes of their ids. Only those, and the
+    numbers of documents by score, are gathered. ``lost`` is the share of good ones that the threshold may reject.
+    """
+    kind = docs.schema[id].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in words.parts(batch["text"], PART_BYTES):
                 counts = measure(batch["text"].slice(a, b - a))
-                yield pa.record_batch({"good": batch["good"].slice(a, b - a).cast(pa.int64()), **dict(zip(COUNTS, counts.T))})
+                left = ~breaks_base_rules(counts)
+                arrays = {"counts": pa.array([*counts[left]], pa.list_(pa.int64())), "point": pa.array([*ratios(counts[left])], pa.list_(pa.float64()))}
+                yield pa.record_batch({"id": batch["id"].slice(a, b - a).filter(pa.array(left))} | arrays)
+
+    chosen = labels.select(F.col(id).alias("id"), F.col("quality").alias("good")).dropna()
+    points = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(run, f"id {kind}, counts array<long>, point array<double>")
+    points = points.join(chosen, "id").withColumn("good", F.col("good") == 1).persist(StorageLevel.MEMORY_AND_DISK)
+    ends = [end(F.col("point")[i]) for end in (F.min, F.max) for i in range(len(RATIOS))]
+    n_good, n_junk, *box = points.agg(F.count_if("good"), F.count_if(~F.col("good")), *ends).first()
+    if not n_good or not n_junk:
+        points.unpersist()
+        return QualityModel()
+    drawn = points.where("good").orderBy(F.xxhash64("id"), "id", "counts").limit(TREES * TREE_POINTS).orderBy("counts").select("point").toArrow()
+    forest = IsolationForest(np.array(drawn["point"].to_pylist()), *np.array(box).reshape(2, -1))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = forest.score(batch["point"].flatten().to_numpy().reshape(-1, len(RATIOS)))
+            yield pa.record_batch({"step": (found * SCORE_STEPS).astype(np.int64), "good": batch["good"]})
 
-    found = rows.mapInArrow(run, "good long, " + ", ".join(f"{c} long" for c in COUNTS)).toPandas().sort_values(["good", *COUNTS])
-    return QualityModel(found[COUNTS].to_numpy(np.int64), found["good"].to_numpy() == 1, lost)
+    scored = points.select("point", "good").mapInArrow(score, "step long, good boolean")
+    table = scored.groupBy("step").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("junk")).toArrow().sort_by("step")
+    points.unpersist()
+    return QualityModel(forest, best_limit(*(table[c].to_numpy() for c in ("step", "good", "junk")), lost))
 
 
 def judge_quality(docs: DataFrame, model: QualityModel, id: str = "doc_id", text: str = "text") -> DataFrame:
