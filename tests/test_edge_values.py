@@ -7,7 +7,7 @@ from pyspark.ml.linalg import Vectors
 
 from veracity.operators.compare import model_agreement
 from veracity.operators.explore import length_histogram
-from veracity.operators.features import truncated_svd
+from veracity.operators.features import gram, truncated_svd
 from veracity.sources.landing import parse_article_csv
 from veracity.sources.sinks import export_csv, read_csv_export
 
@@ -47,3 +47,15 @@ def test_svd_is_exact_with_more_rows_than_the_sketch(spark):
     assert np.allclose(s, true_s[:10], rtol=1e-9)
     assert np.allclose(np.abs((v * true_v[:10].T).sum(axis=0)), 1, atol=1e-12)
     assert np.linalg.norm(x @ v - (x @ true_v[:10].T) * np.sign((v * true_v[:10].T).sum(axis=0)), axis=1).max() < 1e-6 * np.linalg.norm(x, axis=1).min()
+
+
+def test_products_of_many_sparse_rows_add_up(spark):
+    import numpy as np
+    from pyspark.ml.linalg import Vectors, VectorUDT
+    from pyspark.sql.types import StructField, StructType
+
+    x = np.random.default_rng(3).random((1100, 1200))
+    x[x < 0.98] = 0
+    vectors = [(Vectors.dense(row) if i % 9 == 0 else Vectors.sparse(1200, np.flatnonzero(row).tolist(), row[row > 0].tolist()),) for i, row in enumerate(x)]
+    rows = spark.createDataFrame([*vectors, (None,)], StructType([StructField("x", VectorUDT())]))
+    assert np.allclose(gram(rows, "x", 1200, 1101), x.T @ x, rtol=1e-12, atol=1e-12)
