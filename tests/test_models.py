@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 
 from veracity.operators import models as m
@@ -246,3 +247,21 @@ def test_notebook_models_learn_and_score(spark, rows):
         right = sum((r.probability_real > 0.5) == bool(r.label) for r in scored) / len(scored)
         assert right > 0.85 and all(0 <= r.probability_real <= 1 for r in scored), name
     assert set(m.notebook_trainers()) == {"boosted_trees_depth6", "random_forest", "scaled_logistic"}
+
+
+def test_a_linear_fit_reads_its_rows_once_for_all_passes(spark):
+    from pyspark.sql import functions as F
+
+    from veracity.operators.linear import fit_linear, log_loss
+
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        read.add(1)
+        return x
+
+    numbers = spark.range(0, 100, 1, 4).select((F.col("id") % 2).alias("label"), counted((F.col("id") % 7).cast("double")).alias("x"))
+    train = numbers.select("label", array_to_vector(F.array("x")).alias("features"))
+    fit_linear(train, "features", F.col("label"), log_loss, 1.0)
+    assert read.value <= 200  # several passes would read 100 rows each
