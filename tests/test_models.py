@@ -10,7 +10,7 @@ from pyspark.ml.linalg import Vectors
 
 from veracity.operators import models as m
 from veracity.operators.scoring import score_requests
-from veracity.operators.split import assign_folds
+from veracity.operators.split import assign_folds, keep_folds
 from veracity.plans.training import fit_feature_model
 from veracity.streaming.scoring import score_request_stream
 
@@ -77,6 +77,30 @@ def test_folds_are_stratified_and_balanced(spark, rows):
         assert len(counts) == 3 and max(counts) - min(counts) <= 1
 
 
+def test_kept_folds_stay_in_the_partitions_of_their_rows(spark, rows):
+    train = rows.coalesce(2)
+    kept = keep_folds(train, 3)
+    assert kept.rdd.getNumPartitions() == train.rdd.getNumPartitions() <= 2
+    fold = lambda df: {r.row_id: r.fold for r in df.select("row_id", "fold").collect()}
+    assert fold(kept) == fold(assign_folds(train, 3))
+    kept.unpersist()
+
+
+@pytest.mark.parametrize("fit", ["svm"])
+def test_fits_over_folds_run_no_more_tasks_than_their_rows_have_partitions(spark, rows, monkeypatch, fit):
+    seen = []
+
+    def spy(data, *args, **kwargs):
+        seen.append(data.rdd.getNumPartitions())
+        return fit_linears(data, *args, **kwargs)
+
+    fit_linears = m.fit_linears
+    monkeypatch.setattr(m, "fit_linears", spy)
+    train = rows.coalesce(2)
+    m.fit_calibrated_svm(train, max_iter=5)
+    assert seen and max(seen) <= 2
+
+
 def test_out_of_fold_scores_never_come_from_a_model_that_saw_the_row(spark, rows):
     seen = {}
 
