@@ -86,7 +86,7 @@ def test_kept_folds_stay_in_the_partitions_of_their_rows(spark, rows):
     kept.unpersist()
 
 
-@pytest.mark.parametrize("fit", ["svm"])
+@pytest.mark.parametrize("fit", ["svm", "out_of_fold"])
 def test_fits_over_folds_run_no_more_tasks_than_their_rows_have_partitions(spark, rows, monkeypatch, fit):
     seen = []
 
@@ -97,7 +97,10 @@ def test_fits_over_folds_run_no_more_tasks_than_their_rows_have_partitions(spark
     fit_linears = m.fit_linears
     monkeypatch.setattr(m, "fit_linears", spy)
     train = rows.coalesce(2)
-    m.fit_calibrated_svm(train, max_iter=5)
+    if fit == "svm":
+        m.fit_calibrated_svm(train, max_iter=5)
+    else:
+        m.out_of_fold_scores(train, {"svm": lambda df, out, name: m.fit_calibrated_svm(df, max_iter=5, out=out, name=name)})
     assert seen and max(seen) <= 2
 
 
