@@ -127,3 +127,16 @@ def test_tfidf_and_svd_match_numpy(spark, sf001):
     norms = np.linalg.norm(ordered, axis=1, keepdims=True)
     err = np.abs(got[:, distinct] - want[:, distinct]) / np.maximum(norms, 1e-12)
     assert err.max() < 1e-6
+
+
+def test_eigenvectors_of_close_eigenvalues_come_from_one_decomposition(monkeypatch):
+    rng = np.random.default_rng(5)
+    q, _ = np.linalg.qr(rng.standard_normal((60, 60)))
+    values = np.linspace(2.0, 1.0, 60)
+    matrix = (q * values) @ q.T
+    calls, eigh = [], np.linalg.eigh
+    monkeypatch.setattr(np.linalg, "eigh", lambda x: calls.append(len(x)) or eigh(x))
+    got, vectors = feat.top_eigenvectors((matrix + matrix.T) / 2, 7)
+    np.testing.assert_allclose(got, values[:7], rtol=1e-12)
+    np.testing.assert_allclose(np.abs((vectors * q[:, :7]).sum(axis=0)), 1.0, rtol=1e-9)
+    assert calls == [60]
