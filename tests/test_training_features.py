@@ -140,3 +140,17 @@ def test_eigenvectors_of_close_eigenvalues_come_from_one_decomposition(monkeypat
     np.testing.assert_allclose(got, values[:7], rtol=1e-12)
     np.testing.assert_allclose(np.abs((vectors * q[:, :7]).sum(axis=0)), 1.0, rtol=1e-9)
     assert calls == [60]
+
+
+def test_written_features_are_not_stored_twice(spark, monkeypatch):
+    from veracity.operators.stages import SentenceEmbedding
+    from veracity.plans import training
+
+    # made-up articles for the test
+    rows = [(f"r{i}", f"report {i} of the day. number {i * 7}", i % 2, "train" if i % 4 else "test") for i in range(16)]
+    split = spark.createDataFrame(rows, "row_id string, content string, label int, split string")
+    monkeypatch.setattr(training, "split", lambda spark, root: split)
+    stored, model = training.featurised(spark, "", SentenceEmbedding(inputCol="content", outputCol="embedding"))
+    assert stored.columns == [*split.columns, "features"]
+    by_id = lambda df: {r.row_id: r.features for r in df.select("row_id", "features").collect()}
+    assert by_id(stored) == by_id(model.transform(split))
